@@ -48,15 +48,21 @@ def approx_distinct_per_week(sales: DataFrame) -> DataFrame:
 
 
 def distinct_counts_approx(sales: DataFrame, columns=None) -> DataFrame:
-    """Distinct non-null texts per dimension: HyperLogLog++ estimates in one pass,
-    recounted exactly (one more pass, over those columns only) where the estimate
-    is small, so low-cardinality columns get exact counts.
+    """Distinct non-null texts per dimension column.
 
-    Only the 15 small estimates reach the driver, to choose the columns.
+    The columns are unpivoted to (column, value) so each column gets its own
+    HyperLogLog++ sketch in one grouped pass; columns whose estimate is below
+    EXACT_BELOW are then recounted exactly in one more pass over those
+    columns only, so low-cardinality columns come out exact. Only the
+    per-column estimates (one number each) reach the driver.
     """
     columns = list(columns or DIMS)
-    est = sales.agg(*[F.approx_count_distinct(c, DISTINCT_RSD).alias(c) for c in columns]).first()
-    small = [c for c in columns if est[c] < EXACT_BELOW]
+    long = sales.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("v")) for c in columns
+    ])))
+    est = {r["column"]: r["n"] for r in long.groupBy("column").agg(
+        F.approx_count_distinct("v", DISTINCT_RSD).alias("n")).collect()}
+    small = [c for c in columns if est.get(c, 0) < EXACT_BELOW]
     exact = sales.agg(*[F.count_distinct(c).alias(c) for c in small]).first() if small else {}
-    rows = [(c, int(exact[c]) if c in small else int(est[c])) for c in columns]
+    rows = [(c, int(exact[c]) if c in small else int(est.get(c, 0))) for c in columns]
     return sales.sparkSession.createDataFrame(rows, "column string, n_distinct bigint")

@@ -85,3 +85,26 @@ def unknown_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def output_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfscope.operators.stats import latency_quantiles
     return latency_quantiles(filter_outputs(spark, data_dir))
+
+
+def resolved_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each service question with its repaired filters."""
+    from shelfscope.operators.clean import clean_sales
+    from shelfscope.operators.questions import resolved_yoy as answer
+    from shelfscope.sources.tables import sales_raw, yoy_questions
+
+    resolved = resolve_requests(spark, data_dir)
+    return answer(clean_sales(sales_raw(spark, data_dir)), yoy_questions(spark, data_dir), resolved)
+
+
+# Reference SQL (DuckDB) for the catalogue and request-selection jobs.
+OPTIONS_EXPLODE_SQL = """
+SELECT field_pos, field, CAST(min(p) AS INTEGER) AS opt_pos, opt FROM (
+  SELECT field_pos, field, unnest(choices) AS opt, generate_subscripts(choices, 1) AS p FROM field_options)
+WHERE opt IS NOT NULL GROUP BY field_pos, field, opt"""
+
+LATEST_OUTPUT_PER_REQUEST_SQL = """
+SELECT request_id, asked_at, received_at, model_version, question, output FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at DESC NULLS LAST,
+    output DESC NULLS LAST, asked_at DESC, model_version DESC, question DESC) AS rn
+  FROM genai_filter_outputs) WHERE rn = 1"""

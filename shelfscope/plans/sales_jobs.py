@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators import clean, dedupe, fiscal, profile
 from shelfscope.sources.tables import sales_raw
+from shelfscope.plans.sql_rules import KEY_LIST, num as _num, week as _week, year as _year
 
 
 def scan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +89,64 @@ def fiscal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_fiscal_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return fiscal.invalid_fiscal_weeks(sales_raw(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; tests compare each job with it.
+
+DUPLICATE_COUNT_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS n FROM (
+  SELECT {KEY_LIST}, Fiscal_Week FROM retail_sales_raw GROUP BY ALL HAVING count(*) > 1)"""
+
+DUPLICATE_GROUPS_SQL = f"""
+SELECT {KEY_LIST}, Fiscal_Week, CAST(count(*) AS BIGINT) AS n
+FROM retail_sales_raw GROUP BY ALL HAVING count(*) > 1"""
+
+EXACT_DUPLICATE_ROWS_SQL = f"""
+SELECT {KEY_LIST}, Fiscal_Week, Units_Sold, Sales_Excl_Tax, CAST(count(*) AS BIGINT) AS n
+FROM retail_sales_raw GROUP BY ALL HAVING count(*) > 1"""
+
+DEDUPE_EXACT_ROWS_SQL = "SELECT DISTINCT * FROM retail_sales_raw"
+
+INVALID_UNITS_SQL = f"""
+SELECT * FROM retail_sales_raw WHERE {_num('Units_Sold')} IS NULL OR {_num('Units_Sold')} <= 0"""
+
+DISTINCT_INVALID_UNITS_SQL = f"""
+SELECT CAST(count(DISTINCT Units_Sold) + max(CASE WHEN Units_Sold IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_distinct
+FROM retail_sales_raw WHERE {_num('Units_Sold')} IS NULL OR {_num('Units_Sold')} <= 0"""
+
+MEDIAN_UNITS_EXACT_SQL = f"""
+SELECT CAST(quantile_disc(x, 0.5) AS DOUBLE) AS median, CAST(count(x) AS BIGINT) AS n_values
+FROM (SELECT {_num('Units_Sold')} AS x FROM retail_sales_raw) WHERE x IS NOT NULL AND NOT isnan(x)"""
+
+FISCAL_CALENDAR_SQL = f"""
+SELECT W AS Fiscal_Week, {_year('W')} AS Year, CAST(W % 100 AS INTEGER) AS Week, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT {_week('Fiscal_Week')} AS W FROM retail_sales_raw) GROUP BY W"""
+
+INVALID_FISCAL_WEEKS_SQL = f"""
+SELECT Fiscal_Week, CAST(count(*) AS BIGINT) AS n FROM (
+  SELECT Fiscal_Week, {_week('Fiscal_Week')} AS W,
+    regexp_matches(regexp_replace(Fiscal_Week, '^\\s+|\\s+$', '', 'g'), '^[+-]?[0-9]+$') AS whole
+  FROM retail_sales_raw)
+WHERE NOT (COALESCE(whole, FALSE) AND W <> 0 AND {_year('W')} BETWEEN 1000 AND 9999 AND W % 100 BETWEEN 1 AND 53)
+   OR Fiscal_Week IS NULL
+GROUP BY Fiscal_Week"""
+
+DESCRIBE_UNITS_SQL = f"""
+SELECT CAST(count(t) AS BIGINT) AS n_text,
+  CAST(count(*) FILTER (WHERE isnan(x) OR isinf(x)) AS BIGINT) AS n_non_finite,
+  CAST(count(f) AS BIGINT) AS n, avg(f) AS mean, stddev_samp(f) AS stddev, min(f) AS min, max(f) AS max
+FROM (SELECT Units_Sold AS t, {_num('Units_Sold')} AS x,
+  CASE WHEN NOT isnan({_num('Units_Sold')}) AND NOT isinf({_num('Units_Sold')}) THEN {_num('Units_Sold')} END AS f
+  FROM retail_sales_raw)"""
+
+QUALITY_GATE_SQL = f"""
+WITH m AS (SELECT quantile_disc(x, 0.5) AS m FROM (SELECT {_num('Units_Sold')} AS x FROM retail_sales_raw)
+           WHERE x IS NOT NULL AND NOT isnan(x)),
+u AS (SELECT {_num('Units_Sold')} AS x FROM retail_sales_raw),
+c AS (SELECT x, CASE WHEN x IS NULL OR isnan(x) THEN (SELECT m FROM m) WHEN x < 0 THEN 0.0
+                     WHEN x = 0 THEN (SELECT m FROM m) ELSE x END AS u FROM u)
+SELECT 'raw' AS stage, 'non_positive' AS "check", CAST(count(*) FILTER (WHERE x <= 0) AS BIGINT) AS n FROM c
+UNION ALL SELECT 'raw', 'invalid', CAST(count(*) FILTER (WHERE x IS NULL OR x <= 0) AS BIGINT) FROM c
+UNION ALL SELECT 'clean', 'non_positive', CAST(count(*) FILTER (WHERE u <= 0) AS BIGINT) FROM c
+UNION ALL SELECT 'clean', 'invalid', CAST(count(*) FILTER (WHERE u IS NULL OR u <= 0) AS BIGINT) FROM c"""

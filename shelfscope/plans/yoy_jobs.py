@@ -13,6 +13,7 @@ from shelfscope.operators import questions as Q
 from shelfscope.operators import relate, yoy
 from shelfscope.operators.clean import clean_sales
 from shelfscope.sources.tables import sales_raw, yoy_questions
+from shelfscope.plans import sql_rules as _S
 
 STATE_QUESTION = dict(start=202301, end=202325, filters={"State": "State_3"})
 SUBCATEGORY_QUESTION = dict(start=202334, end=202336, filters={"Sub_Category_Name": "Sub_Category_Name_448"})
@@ -124,3 +125,89 @@ def unknown_code_components(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfscope.storage import shared_dir
     shared_dir(spark)
     return code_components(sales_raw(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above; the YoY ones use the baseline
+# full-outer-join form with filters after the join, so they test the
+# pushed-down and join-free plans independently.
+
+YOY_TOTALS_SQL = _S.yoy_totals_sql(202301, 202326, {"State": "State_3"})
+YOY_COMPARE_SQL = _S.yoy_compare_sql(202301, 202326, {"State": "State_3"})
+YOY_Q_STATE_SQL = _S.yoy_totals_sql(**STATE_QUESTION)
+YOY_Q_SUBCAT_SQL = _S.yoy_totals_sql(**SUBCATEGORY_QUESTION)
+YOY_Q_MULTI_DIM_SQL = _S.yoy_totals_sql(**MULTI_DIM_QUESTION)
+YOY_TOTALS_FILLED_SQL = _S.yoy_join_sql(202301, 202326, {"State": "State_3"}) + f"""
+SELECT COALESCE({_S.round2('sum(Sales_This_Year)')}, 0.0) AS Total_Sales_Current_Year,
+       COALESCE({_S.round2('sum(Sales_Last_Year)')}, 0.0) AS Total_Sales_Previous_Year FROM j"""
+
+EXTRACT_DIGITS_SQL = f"""
+SELECT Unknown_1, Unknown_2, Unknown_3, {_S.digits('Unknown_1')} AS d1, {_S.digits('Unknown_2')} AS d2,
+  {_S.digits('Unknown_3')} AS d3 FROM retail_sales_raw"""
+
+CORR_PAIRS_SQL = f"""
+WITH d AS (SELECT COALESCE({_S.digits('Unknown_1')}, 0) AS a, COALESCE({_S.digits('Unknown_2')}, 0) AS b,
+  COALESCE({_S.digits('Unknown_3')}, 0) AS c FROM retail_sales_raw)
+SELECT 'Unknown_1' AS "left", 'Unknown_2' AS "right", corr(a, b) AS corr FROM d
+UNION ALL SELECT 'Unknown_1', 'Unknown_3', corr(a, c) FROM d
+UNION ALL SELECT 'Unknown_2', 'Unknown_3', corr(b, c) FROM d"""
+
+DISTINCT_COUNTS_SQL = f"""
+SELECT 'Unknown_1' AS "column", CAST(count(DISTINCT {_S.digits('Unknown_1')}) AS BIGINT) AS n_distinct FROM retail_sales_raw
+UNION ALL SELECT 'Unknown_2', CAST(count(DISTINCT {_S.digits('Unknown_2')}) AS BIGINT) FROM retail_sales_raw
+UNION ALL SELECT 'Unknown_3', CAST(count(DISTINCT {_S.digits('Unknown_3')}) AS BIGINT) FROM retail_sales_raw"""
+
+FANOUT_PAIRS_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{p}' AS parent, '{c}' AS child, avg(k) AS avg_fanout, CAST(max(k) AS BIGINT) AS max_fanout
+FROM (SELECT {p}, count(DISTINCT {c}) AS k FROM retail_sales_raw GROUP BY {p})"""
+    for p, c in [("Unknown_1", "Unknown_2"), ("Unknown_1", "Unknown_3"), ("Unknown_2", "Unknown_1"),
+                 ("Unknown_2", "Unknown_3"), ("Unknown_3", "Unknown_1"), ("Unknown_3", "Unknown_2")]
+)
+
+FUNCTIONAL_DEPENDENCIES_SQL = "WITH s AS (" + "\nUNION ALL ".join(
+    f"""SELECT '{p}' AS parent, '{c}' AS child, count(*) AS n_parents, count(*) FILTER (WHERE k > 1) AS n_violating
+FROM (SELECT {p}, count(DISTINCT {c}) AS k FROM retail_sales_raw WHERE {p} IS NOT NULL AND {c} IS NOT NULL GROUP BY {p})"""
+    for p, c in [("Unknown_1", "Unknown_2"), ("Unknown_1", "Unknown_3"), ("Unknown_2", "Unknown_1"),
+                 ("Unknown_2", "Unknown_3"), ("Unknown_3", "Unknown_1"), ("Unknown_3", "Unknown_2")]
+) + """)
+SELECT a.parent, a.child, a.n_violating = 0 AS is_fd, (a.n_violating = 0 AND b.n_violating = 0) AS is_one_to_one,
+  CAST(a.n_parents AS BIGINT) AS n_parents, CAST(a.n_violating AS BIGINT) AS n_violating
+FROM s a JOIN s b ON a.parent = b.child AND a.child = b.parent"""
+
+DEPENDENCY_VIOLATIONS_SQL = """
+SELECT Unknown_2 AS parent_value, CAST(count(DISTINCT Supplier) AS BIGINT) AS n_children,
+  list_sort(list(DISTINCT Supplier)) AS children, CAST(count(*) AS BIGINT) AS n_lines
+FROM retail_sales_raw WHERE Unknown_2 IS NOT NULL AND Supplier IS NOT NULL
+GROUP BY Unknown_2 HAVING count(DISTINCT Supplier) >= 2"""
+
+WEEKLY_SALES_SERIES_SQL = f"""WITH {_S.clean_lines_cte().strip()},
+wk AS (SELECT W AS Fiscal_Week, CAST(count(*) AS BIGINT) AS lines, sum(S) AS sales, sum(U) AS units FROM clean GROUP BY W)
+SELECT a.Fiscal_Week, a.lines, a.sales, a.units, b.sales AS sales_last_year
+FROM wk a LEFT JOIN wk b ON b.Fiscal_Week = a.Fiscal_Week - 100"""
+
+STORE_WEEK_SALES_SQL = f"""WITH {_S.clean_lines_cte().strip()},
+sw AS (SELECT Store, W AS Fiscal_Week, CAST(count(*) AS BIGINT) AS lines, sum(S) AS sales FROM clean GROUP BY Store, W)
+SELECT a.Store, a.Fiscal_Week, a.lines, a.sales, b.sales AS sales_last_year
+FROM sw a LEFT JOIN sw b ON b.Store IS NOT DISTINCT FROM a.Store AND b.Fiscal_Week = a.Fiscal_Week - 100"""
+
+YOY_BY_DIMENSION_SQL = f"""WITH {_S.clean_lines_cte().strip()},
+s AS (SELECT State AS dim_value,
+  COALESCE(sum(S) FILTER (WHERE W BETWEEN 202301 AND 202326), 0.0) AS sales_this_year,
+  COALESCE(sum(S) FILTER (WHERE W + 100 BETWEEN 202301 AND 202326), 0.0) AS sales_last_year
+  FROM clean WHERE W BETWEEN 202301 AND 202326 OR W + 100 BETWEEN 202301 AND 202326 GROUP BY State)
+SELECT dim_value, sales_this_year, sales_last_year, sales_this_year - sales_last_year AS change,
+  CASE WHEN sales_last_year <> 0 THEN (sales_this_year - sales_last_year) / sales_last_year END AS change_pct FROM s"""
+
+YOY_QUESTION_VALIDATION_SQL = f"""
+WITH q AS (SELECT question_id, start_week, end_week, COALESCE(filters, []) AS f FROM yoy_questions),
+r AS (
+  SELECT question_id, 'end_null' AS reason FROM q WHERE end_week IS NULL
+  UNION ALL SELECT question_id, 'start_week_invalid' FROM q WHERE NOT (start_week % 100 BETWEEN 1 AND 53)
+  UNION ALL SELECT question_id, 'end_week_invalid' FROM q WHERE end_week IS NOT NULL AND NOT (end_week % 100 BETWEEN 1 AND 53)
+  UNION ALL SELECT question_id, 'end_before_start' FROM q WHERE end_week < start_week
+  UNION ALL SELECT question_id, 'unknown_dimension' FROM q
+    WHERE len(list_filter(f, e -> e.dim IS NULL OR NOT list_contains({[*_S.DIM_NAMES]!r}, e.dim))) > 0
+  UNION ALL SELECT question_id, 'null_value' FROM q WHERE len(list_filter(f, e -> e.value IS NULL)) > 0
+  UNION ALL SELECT question_id, 'repeated_dimension' FROM q
+    WHERE len(list_transform(f, e -> e.dim)) > len(list_distinct(list_transform(f, e -> e.dim)))
+)
+SELECT question_id, reason FROM r"""
