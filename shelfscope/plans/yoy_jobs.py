@@ -205,9 +205,9 @@ r AS (
   UNION ALL SELECT question_id, 'end_week_invalid' FROM q WHERE end_week IS NOT NULL AND NOT (end_week % 100 BETWEEN 1 AND 53)
   UNION ALL SELECT question_id, 'end_before_start' FROM q WHERE end_week < start_week
   UNION ALL SELECT question_id, 'unknown_dimension' FROM q
-    WHERE len(list_filter(f, e -> e.dim IS NULL OR NOT list_contains({[*_S.DIM_NAMES]!r}, e.dim))) > 0
-  UNION ALL SELECT question_id, 'null_value' FROM q WHERE len(list_filter(f, e -> e.value IS NULL)) > 0
+    WHERE len(list_filter(f, lambda e: e.dim IS NULL OR NOT list_contains({[*_S.DIM_NAMES]!r}, e.dim))) > 0
+  UNION ALL SELECT question_id, 'null_value' FROM q WHERE len(list_filter(f, lambda e: e.value IS NULL)) > 0
   UNION ALL SELECT question_id, 'repeated_dimension' FROM q
-    WHERE len(list_transform(f, e -> e.dim)) > len(list_distinct(list_transform(f, e -> e.dim)))
+    WHERE len(list_transform(f, lambda e: e.dim)) > len(list_distinct(list_transform(f, lambda e: e.dim)))
 )
 SELECT question_id, reason FROM r"""
