@@ -8,39 +8,32 @@ raises on the first bad value.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A signed decimal with optional fraction and exponent and an optional
-# trailing d/D/f/F type suffix (as Java and Spark read doubles).
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?$"
-# NaN and infinities, compared in lower case.
-SPECIAL_PATTERN = r"^[+-]?(nan|inf|infinity)$"
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strip_ws(c) -> Column:
-    """Text without outer white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-
-
 def num(c) -> Column:
     """NUM(t): the text read as a double, or null when it is not a number.
 
-    Accepts what Spark's own string-to-double cast accepts for decimal text
-    (``' 7 '``, ``'1e3'``, ``'1d'``, ``'NaN'``, ``'-Inf'``) and rejects
-    the rest (``'Na'``, ``'Units_7'``, ``'1_000'``, empty text).
+    Spark's string-to-double cast already trims outer white space and reads a
+    signed decimal with optional fraction, exponent and d/D/f/F suffix, plus
+    NaN and infinities (``' 7 '``, ``'1e3'``, ``'1d'``, ``'NaN'``, ``'-Inf'``),
+    and rejects ``'Na'``, ``'Units_7'``, ``'1_000'`` and empty text. The only
+    extra form it accepts is a hexadecimal float (``'0x1p3'``), excluded here
+    by its ``x``. One cheap expression, no regular expression per row.
     """
-    t = strip_ws(c)
-    ok = t.rlike(DECIMAL_PATTERN) | F.lower(t).rlike(SPECIAL_PATTERN)
-    return F.when(ok, t.try_cast("double"))
+    c = _col(c)
+    return F.when(~F.lower(c).contains("x"), c.try_cast("double"))
 
 
 def whole_int(c) -> Column:
-    """The text read as an optionally signed whole number in 32-bit range, else null."""
-    t = strip_ws(c)
-    return F.when(t.rlike(WHOLE_PATTERN), t.try_cast("int"))
+    """The text read as an optionally signed whole number in 32-bit range, else null.
+
+    Spark's ANSI string-to-int cast trims outer white space and rejects a
+    fraction ('202134.0'), letters and overflow.
+    """
+    return _col(c).try_cast("int")
 
 
 def week_code(c) -> Column:

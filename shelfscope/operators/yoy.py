@@ -35,12 +35,16 @@ DEFAULT_FILTERS = {"State": "State_3"}
 
 
 def dimension_filter(df: DataFrame, filters: Mapping[str, str] | None) -> Column:
-    """AND of exact equalities; a null never equals; an unknown column matches nothing."""
+    """AND of exact equalities for a WHERE clause (a null never passes).
+
+    Plain equalities reach the Parquet reader as pushed filters. A column
+    the table lacks, or a null value, matches nothing.
+    """
     cond = F.lit(True)
     for dim, value in (filters or {}).items():
         if dim not in df.columns or value is None:
             return F.lit(False)
-        cond = cond & F.coalesce(F.col(dim) == F.lit(value), F.lit(False))
+        cond = cond & (F.col(dim) == F.lit(value))
     return cond
 
 
