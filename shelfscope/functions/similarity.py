@@ -106,11 +106,11 @@ def jaro_winkler_arrays(A: np.ndarray, la: np.ndarray, B: np.ndarray, lb: np.nda
         used[rows, j[has]] = True
         match_a[rows, i] = True
     m = match_a.sum(axis=1)
-    k = min(A.shape[1], width_b)
-    a_ord = np.take_along_axis(A, np.argsort(~match_a, axis=1, kind="stable"), axis=1)[:, :k]
-    b_ord = np.take_along_axis(B, np.argsort(~used, axis=1, kind="stable"), axis=1)[:, :k]
-    in_m = np.arange(k)[None, :] < m[:, None]
-    t = ((a_ord != b_ord) & in_m).sum(axis=1) / 2.0
+    # Matched characters of each side in order, flattened row by row: both
+    # sides hold m[r] entries for row r, so they align element by element.
+    rows_b = np.nonzero(used)[0]
+    mism = A[match_a] != B[used]
+    t = np.bincount(rows_b, weights=mism, minlength=n) / 2.0
     with np.errstate(divide="ignore", invalid="ignore"):
         jaro = np.where(m > 0, (m / la + m / lb + (m - t) / m) / 3.0, 0.0)
     p = min(4, A.shape[1], width_b)
@@ -121,6 +121,41 @@ def jaro_winkler_arrays(A: np.ndarray, la: np.ndarray, B: np.ndarray, lb: np.nda
     return np.where((la == 0) | (lb == 0), 0.0, score)
 
 
+def jaro_winkler_fixed(a: np.ndarray, B: np.ndarray) -> np.ndarray:
+    """Jaro-Winkler of one text (code points ``a``) against rows of B, all of length B.shape[1].
+
+    With both lengths fixed the match window is one column slice per
+    position of ``a``, so each step touches only the columns it can match.
+    """
+    n, lb = B.shape
+    la = len(a)
+    if n == 0 or la == 0 or lb == 0:
+        return np.zeros(n)
+    w = max(max(la, lb) // 2 - 1, 0)
+    used = np.zeros((n, lb), dtype=bool)
+    match_a = np.zeros((n, la), dtype=bool)
+    for i in range(la):
+        lo, hi = max(0, i - w), min(lb, i + w + 1)
+        if lo >= hi:
+            continue
+        cand = B[:, lo:hi] == a[i]
+        cand &= ~used[:, lo:hi]
+        r = np.nonzero(cand.any(axis=1))[0]
+        if len(r) == 0:
+            continue
+        j = cand[r].argmax(axis=1) + lo
+        used[r, j] = True
+        match_a[r, i] = True
+    m = match_a.sum(axis=1)
+    mism = np.broadcast_to(a, (n, la))[match_a] != B[used]
+    t = np.bincount(np.nonzero(used)[0], weights=mism, minlength=n) / 2.0
+    with np.errstate(divide="ignore", invalid="ignore"):
+        jaro = np.where(m > 0, (m / la + m / lb + (m - t) / m) / 3.0, 0.0)
+    p = min(4, la, lb)
+    prefix = np.cumprod(B[:, :p] == a[:p], axis=1).sum(axis=1)
+    return np.where(jaro > 0.7, jaro + prefix * 0.1 * (1.0 - jaro), jaro)
+
+
 def jaro_winkler_pairs(a: pd.Series, b: pd.Series) -> np.ndarray:
     """Jaro-Winkler for aligned series of texts; rows are scored in length-sorted chunks."""
     a_list, b_list = a.tolist(), b.tolist()
@@ -186,6 +221,7 @@ class Catalogue:
             lo, hi, pos = self.segments.get(f, (i, i, int(self.field_pos[i])))
             self.segments[f] = (lo, i + 1, pos)
         self._index: dict[int, dict] = {}
+        self._bucket_cache: dict[str, dict] = {}
 
     def _gram_index(self, n: int):
         if n not in self._index:
@@ -254,13 +290,81 @@ class Catalogue:
         with np.errstate(divide="ignore", invalid="ignore"):
             return np.where(lb == 0, 0.0, 1.0 - dist / longest)
 
+    def _small_codes(self):
+        """Option characters renumbered densely (uint8 when the alphabet allows)."""
+        if not hasattr(self, "_dense"):
+            alphabet = np.unique(self.codes)
+            dtype = np.uint8 if len(alphabet) < 255 else np.uint32
+            self._alphabet = {int(c): i for i, c in enumerate(alphabet)}
+            self._missing = np.iinfo(dtype).max
+            self._dense = np.searchsorted(alphabet, self.codes).astype(dtype)
+        return self._dense
+
+    def _encode_value(self, value: str) -> np.ndarray:
+        self._small_codes()
+        return np.array([self._alphabet.get(ord(ch), self._missing) for ch in value], dtype=self._dense.dtype)
+
+    def _buckets(self, f):
+        """Option rows of field ``f`` grouped by text length: {length: (rows, codes)}."""
+        if f not in self._bucket_cache:
+            dense = self._small_codes()
+            lo, hi, _ = self.segments[f]
+            lens = self.lens[lo:hi]
+            out = {}
+            for length in np.unique(lens):
+                rows = lo + np.nonzero(lens == length)[0]
+                out[int(length)] = (rows, np.ascontiguousarray(dense[rows, :max(int(length), 1)]))
+            self._bucket_cache[f] = out
+        return self._bucket_cache[f]
+
+    @staticmethod
+    def _jaro_bound(la: int, lb: int) -> float:
+        """Highest Jaro-Winkler any text of length lb can reach against one of length la."""
+        if la == 0 or lb == 0:
+            return 0.0
+        m = min(la, lb)
+        jaro = (m / la + m / lb + 1.0) / 3.0
+        return jaro + min(4, m) * 0.1 * (1.0 - jaro) if jaro > 0.7 else jaro
+
+    def _best_jaro_winkler(self, value: str, f: str):
+        """Best option of field f by Jaro-Winkler, scanning length buckets by falling bound.
+
+        A bucket whose bound is below the best score found is skipped: the
+        answer equals the full scan (highest score, then lowest position).
+        """
+        la = len(value)
+        a = self._encode_value(value)
+        buckets = sorted(self._buckets(f).items(), key=lambda kv: -self._jaro_bound(la, kv[0]))
+        best_s, best_pos, best_row = -1.0, None, None
+        for lb, (rows, codes) in buckets:
+            if self._jaro_bound(la, lb) + 1e-12 < best_s:
+                break
+            sc = jaro_winkler_fixed(a, codes)
+            top = sc.max()
+            if top < best_s:
+                continue
+            cand = rows[sc == top]
+            pos = self.opt_pos[cand]
+            k = int(np.argmin(pos))
+            if top > best_s or pos[k] < best_pos:
+                best_s, best_pos, best_row = float(top), int(pos[k]), int(cand[k])
+        return best_row, best_s
+
     def best(self, value: str | None, method: str, fields=None):
-        """(field, field_pos, best_option, opt_pos, score) per field with options."""
+        """(field, field_pos, best_option, opt_pos, score) per field with options.
+
+        Highest score wins, ties to the lowest opt_pos.
+        """
         out = []
         names = self.segments.keys() if fields is None else [f for f in fields if f in self.segments]
         for f in names:
             lo, hi, pos = self.segments[f]
-            s = self.scores(value, method, lo, hi)
-            k = int(np.argmax(s))
-            out.append((f, pos, self.opt[lo + k], int(self.opt_pos[lo + k]), float(s[k])))
+            if not value:
+                row, sc = lo, 0.0
+            elif method == "jaro_winkler":
+                row, sc = self._best_jaro_winkler(value, f)
+            else:
+                s = self.scores(value, method, lo, hi)
+                row, sc = lo + int(np.argmax(s)), float(s.max())
+            out.append((f, pos, self.opt[row], int(self.opt_pos[row]), sc))
         return out

@@ -80,10 +80,16 @@ def _parse_outputs(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(parsed, columns=["reason", "keys", "vals"])
 
 
+# Marked non-deterministic only so the optimizer keeps one evaluation per
+# row: otherwise a filter on one field of the result is pushed below the
+# projection and the parser runs twice.
+_parse_once = _parse_outputs.asNondeterministic()
+
+
 def parsed_outputs(current: DataFrame) -> DataFrame:
     """Current outputs with the parse result: request_id, received_at, output, reason, keys, vals."""
     return current.select(
-        "request_id", "received_at", "output", _parse_outputs(F.col("output")).alias("_p")
+        "request_id", "received_at", "output", _parse_once(F.col("output")).alias("_p")
     ).select("request_id", "received_at", "output", "_p.reason", "_p.keys", "_p.vals")
 
 

@@ -118,3 +118,16 @@ def test_best_ties_go_to_lowest_position():
     best = cat.best("ab", "jaro_winkler")
     assert best[0] == ("F", 1, "ab", 2, 1.0)
     assert best[1] == ("G", 2, "ab", 1, 1.0)
+
+
+@pytest.mark.parametrize("method", METHODS)
+def test_pruned_best_equals_full_scan(method):
+    rng = random.Random(5)
+    opts = ["".join(rng.choice("abcS_12") for _ in range(rng.randint(1, 12))) for _ in range(3000)]
+    opts += opts[:50]
+    cat = Catalogue([1] * len(opts), ["F"] * len(opts), list(range(1, len(opts) + 1)), opts)
+    for value in ["ab_1", "Sabc", "zzz", "a", "S_12ab", "cab_2S1"]:
+        s = cat.scores(value, method)
+        k = int(np.argmax(s))
+        f, fpos, opt, opos, sc = cat.best(value, method)[0]
+        assert (opos, sc) == (int(cat.opt_pos[k]), float(s[k]))
