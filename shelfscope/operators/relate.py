@@ -9,7 +9,7 @@ make one hot reduce task.
 
 from __future__ import annotations
 
-from itertools import permutations
+from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,43 +89,46 @@ def fanout_pairs(df: DataFrame, columns=None, pairs=None) -> DataFrame:
 def _pair_stats(df: DataFrame, columns) -> DataFrame:
     """Per ordered pair: parents with a non-null child, mean/max fan-out, violators.
 
-    Lines are first reduced to the distinct tuples of ``columns`` (one
-    shuffle; repeated weeks and duplicates collapse), then one aggregation per
-    parent column counts distinct children for all other columns at once.
+    Lines are first reduced to the distinct tuples of ``columns`` (repeated
+    weeks and duplicates collapse). Each tuple then yields one (pair, x, y)
+    row per unordered column pair with both values present; after a
+    distinct, counting rows per (pair, x) gives the fan-out from the first
+    column to the second and per (pair, y) the reverse, so both directions
+    of a pair share one set of distinct value pairs. Everything runs as a
+    few hash aggregations over one exploded scan, for any number of columns.
     """
     columns = list(columns)
+    combos = list(combinations(columns, 2))
     tuples = df.select(*columns).distinct()
-    parts = []
-    for parent in columns:
-        children = [c for c in columns if c != parent]
-        per_group = tuples.where(F.col(parent).isNotNull()).groupBy(parent).agg(
-            *[F.count_distinct(c).alias(c) for c in children]
-        )
-        aggs = []
-        for c in children:
-            has = F.col(c) > 0
-            aggs += [
-                F.count_if(has).alias(f"np_{c}"),
-                F.avg(F.when(has, F.col(c))).alias(f"avg_{c}"),
-                F.max(F.when(has, F.col(c))).alias(f"max_{c}"),
-                F.count_if(F.col(c) > 1).alias(f"nv_{c}"),
-            ]
-        stats = per_group.agg(*aggs)
-        rows = F.array(*[
-            F.struct(
-                F.lit(parent).alias("parent"), F.lit(c).alias("child"),
-                F.col(f"np_{c}").cast("long").alias("n_parents"),
-                F.col(f"avg_{c}").cast("double").alias("avg_fanout"),
-                F.col(f"max_{c}").cast("long").alias("max_fanout"),
-                F.col(f"nv_{c}").cast("long").alias("n_violating"),
-            )
-            for c in children
-        ])
-        parts.append(stats.select(F.inline(rows)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    exploded = tuples.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("pid"), F.col(a).alias("x"), F.col(b).alias("y"))
+        for i, (a, b) in enumerate(combos)
+    ]))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    edges = exploded.distinct()
+
+    def direction(key: str, forward: bool) -> DataFrame:
+        per = edges.groupBy("pid", key).agg(F.count(F.lit(1)).alias("k"))
+        return per.groupBy("pid").agg(
+            F.count(F.lit(1)).alias("n_parents"),
+            F.avg("k").alias("avg_fanout"),
+            F.max("k").alias("max_fanout"),
+            F.count_if(F.col("k") > 1).alias("n_violating"),
+        ).withColumn("forward", F.lit(forward))
+
+    stats = direction("x", True).unionByName(direction("y", False))
+    spark = df.sparkSession
+    names = spark.createDataFrame(
+        [(i, True, a, b) for i, (a, b) in enumerate(combos)] + [(i, False, b, a) for i, (a, b) in enumerate(combos)],
+        "pid int, forward boolean, parent string, child string",
+    )
+    joined = F.broadcast(names).join(stats, ["pid", "forward"], "left")
+    return joined.select(
+        "parent", "child",
+        F.coalesce(F.col("n_parents"), F.lit(0)).cast("long").alias("n_parents"),
+        F.col("avg_fanout").cast("double").alias("avg_fanout"),
+        F.col("max_fanout").cast("long").alias("max_fanout"),
+        F.coalesce(F.col("n_violating"), F.lit(0)).cast("long").alias("n_violating"),
+    )
 
 
 def functional_dependencies(df: DataFrame, columns=None) -> DataFrame:
