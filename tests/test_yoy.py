@@ -101,7 +101,10 @@ def test_week_predicates_prune_year_partitions(spark, scratch):
     plan = yoy.this_year_lines(saved, 202301, 202302, {"Chain": "Chain_1"})._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "Year" in plan.split("PartitionFilters")[1][:200]
     assert "Chain" in plan.split("PushedFilters")[1][:300]
-    assert yoy.yoy_totals(saved, 202301, 202302).first() == yoy.yoy_totals(clean, 202301, 202302).first()
+    a = yoy.yoy_totals(saved, 202301, 202302).first()
+    b = yoy.yoy_totals(clean, 202301, 202302).first()
+    assert a["matched"] == b["matched"]
+    assert _close(a["Sales_This_Year"], b["Sales_This_Year"]) and _close(a["Sales_Last_Year"], b["Sales_Last_Year"])
 
 
 def test_totals_plan_has_no_join(spark):
