@@ -264,12 +264,13 @@ class Catalogue:
                     acc[rows] += (1.0 if method == "trigram" else c * cnts)
             acc = acc[lo:hi]
             if method == "trigram":
-                union = len(counts) + sizes[lo:hi] - acc
-                out = acc / union
+                denom = len(counts) + sizes[lo:hi] - acc
             else:
                 na = float(sum(c * c for c in counts.values()))
-                out = acc / (np.sqrt(na) * np.sqrt(norms[lo:hi]))
-            return np.where(lb == 0, 0.0, out)
+                denom = np.sqrt(na) * np.sqrt(norms[lo:hi])
+            # A value or option with no grams shares nothing: score 0.
+            safe = (lb > 0) & (denom > 0)
+            return np.where(safe, acc / np.where(safe, denom, 1.0), 0.0)
         raise ValueError(f"unknown similarity method {method!r}")
 
     def _levenshtein(self, value: str, lo: int, hi: int) -> np.ndarray:
