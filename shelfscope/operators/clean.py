@@ -57,12 +57,15 @@ def cleaned_units(x: Column, median: Column) -> Column:
     )
 
 
-def clean_units(df: DataFrame, exact_median: bool = False) -> DataFrame:
+def clean_units(df: DataFrame, exact_median: bool = False, median: Column | None = None) -> DataFrame:
     """Clean Units_Sold as the cleaning step executes it; round both measures.
 
     One output row per input row, same columns; Units_Sold becomes a double.
+    ``median`` overrides the fill value (by default the median of ``df``), so
+    lines delivered later can be cleaned with the value their table was
+    loaded with.
     """
-    med = units_median(df, exact_median)
+    med = units_median(df, exact_median) if median is None else median
     out = df.withColumn("Units_Sold", cleaned_units(num("Units_Sold"), med))
     return out.withColumn("Sales_Excl_Tax", round2("Sales_Excl_Tax"))
 
@@ -115,12 +118,13 @@ def impute_group_mean(df: DataFrame, group: str = "Area") -> DataFrame:
     return out.select(*df.columns).withColumn("Units_Sold", F.col("Units_Sold").cast("double"))
 
 
-def clean_sales(df: DataFrame, exact_median: bool = False) -> DataFrame:
+def clean_sales(df: DataFrame, exact_median: bool = False, median: Column | None = None) -> DataFrame:
     """Full cleaning of raw lines: units, rounded sales, integer week, Year and Week.
 
-    This is the table every year-over-year operator reads.
+    This is the table every year-over-year operator reads. ``median`` is
+    passed on to :func:`clean_units`.
     """
-    cleaned = clean_units(df, exact_median)
+    cleaned = clean_units(df, exact_median, median)
     w = week_code("Fiscal_Week")
     return cleaned.select(
         *[F.col(c) for c in DIMS],
