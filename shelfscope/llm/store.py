@@ -1,0 +1,17 @@
+"""Intermediate tables, written where every executor can read them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from shelfscope.storage import new_location
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet into the shared folder and read again.
+
+    This cuts the lineage: a lost executor costs no more than a new read.
+    """
+    path = new_location(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
