@@ -1,10 +1,10 @@
-"""Connected components of the bipartite Unknown_1 / Unknown_2 code graph.
+"""Connected components of large graphs, and of the product codes that share sales lines.
 
-Label propagation with the smallest Unknown_2 text as the label: each round
-moves labels across edges with a join and a min-aggregation, both distributed.
-Rounds stop when no label changes (one count per round reaches the driver).
-Every few rounds the labels are checkpointed to the shared checkpoint folder,
-so lineage stays short and a lost executor recomputes only one round.
+Two steps alternate until nothing moves. The first links every node's larger
+neighbours to its smallest neighbour, the second does the same with the node and
+its smaller neighbours. Paths shorten by about half each time, so even a long
+chain takes few rounds, and the result is a star around the smallest node of
+each component. The edges of each round are written to the shared folder.
 """
 
 from __future__ import annotations
@@ -12,46 +12,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 3
-MAX_ROUNDS = 10_000
+from shelfscope.storage import new_location
 
 
-def code_components(df: DataFrame, left: str = "Unknown_1", right: str = "Unknown_2") -> DataFrame:
-    """(column, value, component, size) for every code on a line holding both codes."""
-    edges = (
-        df.where(F.col(left).isNotNull() & F.col(right).isNotNull())
-        .select(F.col(left).alias("l"), F.col(right).alias("r"))
-        .distinct()
-        .checkpoint()
-    )
-    # Start: each right node labelled by itself; a left node by its smallest neighbour.
-    left_lab = edges.groupBy("l").agg(F.min("r").alias("lab"))
-    right_lab = edges.select("r").distinct().withColumn("lab", F.col("r"))
-    rounds = 0
+def _saved(edges: DataFrame) -> DataFrame:
+    path = new_location(edges.sparkSession, "edges")
+    edges.write.parquet(path)
+    return edges.sparkSession.read.schema(edges.schema).parquet(path)
+
+
+def _linked_to_smallest(edges: DataFrame) -> DataFrame:
+    """Edges (node, other) turned into (other or node, smallest other of that node)."""
+    least = edges.groupBy("node").agg(F.min("other").alias("least"))
+    moved = edges.join(least, "node")
+    return moved.select(F.col("other").alias("node"), F.col("least").alias("other")).where("node != other").unionByName(
+        least.select("node", F.col("least").alias("other")))
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, component) for every node with an edge to another; the component is its smallest node.
+
+    ``left`` and ``right`` have the same type. Edges with a null end and loops are ignored.
+    """
+    real = edges.where(F.col(left) != F.col(right))  # leaves out null ends too
+    edges = _saved(real.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("other")).distinct())
+    state = None
     while True:
-        rounds += 1
-        # Right nodes take the smallest label of their left neighbours.
-        new_right = (
-            edges.join(left_lab, "l")
-            .groupBy("r").agg(F.min("lab").alias("lab"))
-        )
-        new_right = new_right.join(right_lab.withColumnRenamed("lab", "old"), "r").select(
-            "r", F.least("lab", "old").alias("lab"), (F.col("lab") < F.col("old")).alias("_moved")
-        )
-        new_left = edges.join(new_right.select("r", "lab"), "r").groupBy("l").agg(F.min("lab").alias("lab"))
-        if rounds % CHECKPOINT_EVERY == 0:
-            new_right = new_right.checkpoint()
-            new_left = new_left.checkpoint()
-        else:
-            new_right = new_right.cache()
-            new_left = new_left.cache()
-        moved = new_right.where("_moved").limit(1).count()
-        right_lab = new_right.select("r", "lab")
-        left_lab = new_left
-        if moved == 0 or rounds >= MAX_ROUNDS:
-            break
-    nodes = left_lab.select(F.lit(left).alias("column"), F.col("l").alias("value"), "lab").unionByName(
-        right_lab.select(F.lit(right).alias("column"), F.col("r").alias("value"), "lab")
-    )
-    sizes = nodes.groupBy("lab").agg(F.count(F.lit(1)).alias("size"))
-    return nodes.join(sizes, "lab").select("column", "value", F.col("lab").alias("component"), "size")
+        both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        # Larger neighbours go to the smallest of the node and its neighbours.
+        least = both.groupBy("node").agg(F.min("other").alias("least"))
+        larger = edges.select(F.col("other").alias("hub"), F.col("node").alias("far"))
+        edges = larger.join(least.withColumnRenamed("node", "hub"), "hub").select(
+            F.col("far").alias("node"), F.least("hub", "least").alias("other")).where("node != other").distinct()
+        edges = _saved(_linked_to_smallest(edges).distinct())
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
+        if now == state:
+            return edges.groupBy("node").agg(F.min("other").alias("component")).unionByName(
+                edges.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct())
+        state = now
+
+
+def code_components(df: DataFrame, left: str = "Unknown_1", right: str = "Unknown_2") -> DataFrame:
+    """(column, value, component, size) for every code on a line holding both codes.
+
+    The component is named by its smallest code of column ``right``.
+    """
+    # The prefix keeps the two columns' codes apart, those of ``right`` first.
+    edges = df.select(F.concat(F.lit("1"), left).alias("a"), F.concat(F.lit("0"), right).alias("b"))
+    nodes = connected_components(edges, "a", "b").select(
+        F.when(F.col("node").startswith("1"), left).otherwise(right).alias("column"),
+        F.expr("substr(node, 2)").alias("value"), F.expr("substr(component, 2)").alias("component"))
+    sizes = nodes.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return nodes.join(sizes, "component").select("column", "value", "component", "size")
