@@ -16,6 +16,7 @@ from shelfscope.llm.near_dedup import near_duplicate_classes
 from shelfscope.llm.packing import pack_pieces, token_pieces
 from shelfscope.llm.pivot_search import top_products
 from shelfscope.llm.repetition import repetition_rules
+from shelfscope.llm.suffix_dedup import remove_repeated_passages
 from shelfscope.sources.tables import table_path
 from shelfscope.storage import new_location
 
@@ -69,6 +70,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(table(spark, data_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document an earlier text holds too, in strings of 100 bytes or more."""
+    kept = remove_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses because other documents hold them too."""
     kept = dedupe_lines(table(spark, data_dir, "documents"))

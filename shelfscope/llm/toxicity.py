@@ -1,10 +1,10 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
-Labels say only whether a document is toxic. Word labels come from them: words
-that explain the toxic documents are picked one after the other, each time the
-one that occurs in most toxic documents not explained yet and hardly in others
-(``toxic_words``). A chain with two states per word is then trained on those word
-labels by gradient descent. Forward-backward gives each word its probability of
+Labels say only whether a document is toxic. Word labels come from them: words, or
+beginnings of words, that explain the toxic documents are picked one after the
+other, each time the one that occurs in most toxic documents not explained yet and
+hardly in others (``toxic_forms``). A chain with two states per word is then
+trained on those word labels by gradient descent. Forward-backward gives each word its probability of
 being toxic in context; neighbouring toxic words form a span, and the most toxic
 word gives the document's score, which doesn't depend on the text's length.
 
@@ -25,10 +25,12 @@ from shelfscope.llm import text as tx
 
 CHAIN = 64
 #: Labelled documents taken for training, at most, of each label.
-SAMPLE_PER_LABEL = 4000
-MIN_SUPPORT = 3
-MIN_PRECISION = 0.8
-SLOTS = 1 << 18
+SAMPLE_PER_LABEL = 2500
+#: A form counts as toxic from so many toxic texts on, if they are this share of all texts with it.
+MIN_SUPPORT = 8
+MIN_PRECISION = 0.85
+#: Lengths in bytes at which a longer word's beginning is looked at.
+STEMS = range(4, 11)
 #: Everything but ASCII letters and bytes beyond ASCII separates words.
 NO_LETTER = np.ones(256, bool)
 NO_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
@@ -37,9 +39,18 @@ LOWER[0x41:0x5B] += 0x20
 
 
 def _words(data: np.ndarray, offsets: np.ndarray):
-    """(start, end, row, hash) of words, A-Z in lower case."""
+    """(start, end, row) of words, and their forms: a hash of each word and of its beginnings, 0 where it isn't longer."""
     starts, ends, rows = tx.word_spans(data, offsets, NO_LETTER)
-    return starts, ends, rows, tx.span_hashes(LOWER[data], starts, ends)
+    data = LOWER[data]
+    forms = np.zeros((len(starts), 1 + len(STEMS)), np.uint64)
+    forms[:, 0] = tx.span_hashes(data, starts, ends)
+    stem = np.zeros(len(starts), np.uint64)
+    for length in range(1, STEMS[-1] + 1):
+        longer = ends - starts > length
+        stem = stem * np.uint64(tx.BASE) + data[np.minimum(starts + length - 1, len(data) - 1)]
+        if length in STEMS:
+            forms[longer, 1 + length - STEMS[0]] = tx.mixed(stem[longer] + np.uint64(length))
+    return starts, ends, rows, forms
 
 
 def _chains(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,16 +63,23 @@ def _chains(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Chain:
-    """Two-state chain: exp(score) of a toxic word against a clean one, and of the transitions."""
+    """Two-state chain: log weights of a toxic word against a clean one, and of the moves between them."""
 
-    slots: np.ndarray  # hash of the known word in each slot
+    known: np.ndarray  # hashes of the known forms, sorted
     weights: np.ndarray
     bias: float
-    moves: np.ndarray  # 2 x 2 log weights, from state to state
+    moves: np.ndarray  # 2 x 2, from state to state
 
-    def scores(self, hashes: np.ndarray) -> np.ndarray:
-        at = (hashes >> np.uint64(46)).astype(np.int64)
-        return np.where(self.slots[at] == hashes, self.weights[at], 0.0) + self.bias
+    def find(self, forms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(word, known form) of all matches."""
+        if not len(self.known):
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        at = np.minimum(np.searchsorted(self.known, forms), len(self.known) - 1)
+        word, which = np.nonzero(self.known[at] == forms)
+        return word, at[word, which]
+
+    def scores(self, n: int, found: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        return np.bincount(found[0], self.weights[found[1]], minlength=n) + self.bias
 
     def odds(self, scores: np.ndarray, chain: np.ndarray, place: np.ndarray):
         """Forward and backward odds of the toxic state, chains as columns, and the word factors."""
@@ -77,78 +95,85 @@ class Chain:
             behind[t] = (c + d * ratio) / (a + b * ratio)
         return ahead, behind, factor
 
-    def marginals(self, hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    def marginals(self, forms: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The probability of each word being toxic."""
-        if not len(hashes):
+        if not len(forms):
             return np.empty(0)
         chain, place = _chains(rows)
-        ahead, behind, _ = self.odds(self.scores(hashes), chain, place)
+        ahead, behind, _ = self.odds(self.scores(len(forms), self.find(forms)), chain, place)
         odds = (ahead * behind)[place, chain]
         return odds / (1 + odds)
 
 
-def toxic_words(hashes: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Hashes of the words that explain the toxic texts, found greedily."""
-    pairs = np.unique(np.column_stack((hashes, rows.astype(np.uint64))), axis=0)
-    words, word = np.unique(pairs[:, 0], return_inverse=True)
-    row = pairs[:, 1].astype(np.int64)
-    clean = np.bincount(word[~toxic[row]], minlength=len(words))
-    open_texts, found = toxic.copy(), []
-    while True:
-        gain = np.bincount(word[open_texts[row]], minlength=len(words))
-        all_toxic = np.bincount(word[toxic[row]], minlength=len(words))
-        gain[all_toxic < MIN_PRECISION * (all_toxic + clean)] = 0
-        best = int(gain.argmax()) if len(gain) else 0
-        if not len(gain) or gain[best] < MIN_SUPPORT:
-            return np.array(found, np.uint64)
-        found.append(words[best])
-        open_texts[row[word == best]] = False
-
-
-def train_chain(texts: pa.Array, toxic: np.ndarray, steps: int = 150, rate: float = 0.5, decay: float = 1e-4) -> Chain:
+def toxic_forms(forms: np.ndarray, rows: np.ndarray, toxic: np.ndarray, clean_weight: float) -> np.ndarray:
+    """Hashes of the forms that explain the toxic texts, found greedily; sorted. A clean text stands for ``clean_weight`` of them."""
+    candidates = []
+    for column in forms.T:  # (form, text) pairs of forms that are toxic enough
+        order = np.lexsort((rows, column))
+        form, row = column[order], rows[order]
+        new = np.concatenate(([True], (form[1:] != form[:-1]) | (row[1:] != row[:-1])))[:len(form)] & (form != 0)
+        form, row = form[new], row[new]
+        names, at = np.unique(form, return_inverse=True)
+        bad = np.bincount(at, toxic[row], minlength=len(names))
+        clean = clean_weight * (np.bincount(at, minlength=len(names)) - bad)
+        good = (bad >= MIN_SUPPORT) & (bad >= MIN_PRECISION * (bad + clean))
+        candidates.append((form[good[at]], row[good[at]]))
+    form, row = (np.concatenate(part) for part in zip(*candidates))
+    names, at = np.unique(form, return_inverse=True)
+    support = np.bincount(at, minlength=len(names))
+    unexplained, found = toxic.copy(), []
+    while len(names):
+        gain = np.bincount(at, unexplained[row], minlength=len(names))
+        best = int((gain + support / (support.max() + 1)).argmax())  # ties to the form in most toxic texts
+        if not gain[best]:
+            break
+        found.append(names[best])
+        unexplained[row[at == best]] = False
+    return np.sort(np.array(found, np.uint64))
+
+
+def train_chain(texts: pa.Array, toxic: np.ndarray, clean_weight: float = 1.0, steps: int = 100, rate: float = 0.5, decay: float = 0.01) -> Chain:
     """Fits the chain to texts with document labels."""
     texts, kept = _distinct(texts)
     toxic = toxic[kept]
-    hashes, rows, done = [], [], 0
+    forms, rows, done = [np.zeros((0, 1 + len(STEMS)), np.uint64)], [np.zeros(0, np.int64)], 0
     for data, offsets in tx.text_blocks(texts):
         _, _, row, found = _words(data, offsets)
-        hashes.append(found)
+        forms.append(found)
         rows.append(row + done)
         done += len(offsets) - 1
-    hashes, rows = np.concatenate([np.empty(0, np.uint64), *hashes]), np.concatenate([np.empty(0, np.int64), *rows])
-    labels = np.isin(hashes, toxic_words(hashes, rows, toxic)) & toxic[rows]
-    slots, weights = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS)
-    model = Chain(slots, weights, -5.0, np.zeros((2, 2)))
-    if not labels.any():
+    forms, rows = np.concatenate(forms), np.concatenate(rows)
+    known = toxic_forms(forms, rows, toxic, clean_weight)
+    model = Chain(known, np.zeros(len(known)), -5.0, np.zeros((2, 2)))
+    if not len(known):
         return model
-    # All chains with a toxic word, and as many others three times over.
+    # All chains with a known form, and about three times as many others.
     chain, _ = _chains(rows)
-    marked = np.unique(chain[labels])
+    marked = np.unique(chain[model.find(forms)[0]])
     others = np.setdiff1d(np.arange(chain[-1] + 1), marked)
     used = np.isin(chain, np.concatenate((marked, others[::max(1, len(others) // (3 * len(marked)))])))
-    hashes, labels, rows = hashes[used], labels[used], chain[used]
+    forms, rows, texts_of = forms[used], chain[used], rows[used]
+    matches = model.find(forms)
+    labels = np.zeros(len(forms))
+    labels[matches[0]] = toxic[texts_of[matches[0]]]
     chain, place = _chains(rows)
-    at = (hashes >> np.uint64(46)).astype(np.int64)
-    slots[at] = hashes
-    slots[at[labels]] = hashes[labels]  # a toxic word keeps its slot
-    known = slots[at] == hashes
     follows = np.flatnonzero(place[1:] > 0)
     state = labels.astype(int)
     seen = np.zeros((2, 2))
     np.add.at(seen, (state[follows], state[follows + 1]), 1)
-    total_w, total_m, total_b = np.full(SLOTS, 1e-8), np.full((2, 2), 1e-8), 1e-8
+    total_w, total_b, total_m = np.full(len(known), 1e-8), 1e-8, np.full((2, 2), 1e-8)
     for _ in range(steps):  # gradient ascent with a rate for each weight
-        ahead, behind, factor = model.odds(model.scores(hashes), chain, place)
+        ahead, behind, factor = model.odds(model.scores(len(forms), matches), chain, place)
         odds = (ahead * behind)[place, chain]
         error = labels - odds / (1 + odds)
-        slope = np.bincount(at[known], error[known], minlength=SLOTS) - decay * len(labels) * weights / SLOTS - 0.01 * weights
+        slope = np.bincount(matches[1], error[matches[0]], minlength=len(known)) - decay * model.weights
         total_w += slope ** 2
-        weights += rate * slope / np.sqrt(total_w)
+        model.weights += rate * slope / np.sqrt(total_w)
         total_b += error.sum() ** 2
         model.bias += rate * error.sum() / np.sqrt(total_b)
         before, after = ahead[place[follows], chain[follows]], (factor * behind)[place[follows + 1], chain[follows + 1]]
         joint = np.exp(model.moves)[:, :, None] * np.array([[np.ones_like(before), after], [before, before * after]])
-        slope = seen - (joint / joint.sum((0, 1))).sum(2) - 0.01 * model.moves
+        slope = seen - (joint / joint.sum((0, 1))).sum(2) - decay * model.moves
         total_m += slope ** 2
         model.moves += rate * slope / np.sqrt(total_m)
     return model
@@ -171,7 +196,26 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label"))
     parts = [rows.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_label).select("text").toArrow()["text"].combine_chunks() for label in (0, 1)]
     texts = pa.concat_arrays([part.cast(pa.large_string()) for part in parts])
-    return train_chain(texts, np.repeat([False, True], [len(part) for part in parts]))
+    weight = rows.where("label = 0").count() / max(len(parts[0]), 1)
+    return train_chain(texts, np.repeat([False, True], [len(part) for part in parts]), weight)
+
+
+def _judge(model: Chain, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """The score and the toxic spans of each text of a block."""
+    n = len(offsets) - 1
+    starts, ends, rows, forms = _words(data, offsets)
+    marginals = model.marginals(forms, rows)
+    score = np.zeros(n)
+    np.maximum.at(score, rows, marginals)
+    bad = np.flatnonzero(marginals >= 0.5)
+    new = np.concatenate(([True], (bad[1:] != bad[:-1] + 1) | (rows[bad[1:]] != rows[bad[:-1]])))[:len(bad)]
+    first = bad[new]
+    last = bad[np.append(np.flatnonzero(new)[1:], len(bad)) - 1] if len(bad) else bad
+    chars = tx.counts_before((data & 0xC0) != 0x80)
+    begin = chars[offsets[rows[first]]]
+    spans = pa.StructArray.from_arrays([pa.array(chars[starts[first]] - begin), pa.array(chars[ends[last]] - begin)], names=["start", "end"])
+    sizes = np.bincount(rows[first], minlength=n)
+    return score, pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)), spans)
 
 
 def score_toxicity(docs: DataFrame, model: Chain, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -179,30 +223,30 @@ def score_toxicity(docs: DataFrame, model: Chain, id_col: str = "doc_id", text_c
 
     ``score`` is the probability of the most toxic word, ``predicted`` is 1 from
     0.5 on. ``spans`` holds the (start, end) of toxic stretches in characters.
-    Null texts and texts without words score 0.
+    Null texts and texts without words score 0. Other columns don't matter.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # of fixed size
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # a few kilobytes
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chain = shared.value
         for batch in batches:
             at = 0
             for data, offsets in tx.text_blocks(batch.column(1), 1 << 20):
-                n = len(offsets) - 1
-                starts, ends, rows, hashes = _words(data, offsets)
-                marginals = chain.marginals(hashes, rows)
-                score = np.zeros(n)
-                np.maximum.at(score, rows, marginals)
-                bad = np.flatnonzero(marginals >= 0.5)
-                new = np.concatenate(([True], (bad[1:] != bad[:-1] + 1) | (rows[bad[1:]] != rows[bad[:-1]])))[:len(bad)]
-                first, last = bad[new], bad[np.append(np.flatnonzero(new)[1:], len(bad)) - 1] if len(bad) else bad
-                chars = tx.counts_before((data & 0xC0) != 0x80)
-                begin = chars[offsets[rows[first]]]
-                spans = pa.StructArray.from_arrays([pa.array(chars[starts[first]] - begin), pa.array(chars[ends[last]] - begin)], names=["start", "end"])
-                sizes = np.bincount(rows[first], minlength=n)
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)), spans)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, n), pa.array(score), pa.array((score >= 0.5).astype(np.int32)), lists], names=[id_col, "score", "predicted", "spans"])
-                at += n
+                score, spans = _judge(shared.value, data, offsets)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(score)), pa.array(score), pa.array((score >= 0.5).astype(np.int32)), spans], names=[id_col, "score", "predicted", "spans"])
+                at += len(score)
 
     return docs.select(id_col, text_col).mapInArrow(run, tx.output_schema([(id_col, kind), ("score", "double"), ("predicted", "int"), ("spans", "array<struct<start:long,end:long>>")]))
+
+
+def drop_toxic(docs: DataFrame, model: Chain, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text scores 0.5 or more, in one pass; all columns stay as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [_judge(shared.value, data, offsets)[0] for data, offsets in tx.text_blocks(batch.column(place), 1 << 20)]
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0), *scores]) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
