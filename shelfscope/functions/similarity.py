@@ -62,7 +62,7 @@ def _dot(x: Column, y: Column) -> Column:
 
 def cosine_score(a: Column, b: Column) -> Column:
     ga, gb = _grams(a, 2), _grams(b, 2)
-    score = _dot(ga, gb) / (F.sqrt(_dot(ga, ga)) * F.sqrt(_dot(gb, gb)))
+    score = _dot(ga, gb) / F.sqrt(_dot(ga, ga) * _dot(gb, gb))  # one root: equal texts score exactly 1
     return _guard(a, b, score)
 
 
@@ -267,7 +267,7 @@ class Catalogue:
                 denom = len(counts) + sizes[lo:hi] - acc
             else:
                 na = float(sum(c * c for c in counts.values()))
-                denom = np.sqrt(na) * np.sqrt(norms[lo:hi])
+                denom = np.sqrt(na * norms[lo:hi])
             # A value or option with no grams shares nothing: score 0.
             safe = (lb > 0) & (denom > 0)
             return np.where(safe, acc / np.where(safe, denom, 1.0), 0.0)

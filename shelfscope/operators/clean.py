@@ -11,17 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.numbers import num, round2, week_code, week_number, week_year
-from shelfscope.schema import DIMS, RAW_COLUMNS
+from shelfscope.schema import DIMS
+from shelfscope.storage import saved
 
 # Rank accuracy of the approximate median: 1/1000 of the row count, ten times
 # tighter than the 1% the cleaning rule allows.
 MEDIAN_ACCURACY = 1000
 
 
-def numeric_units(df: DataFrame, column: str = "Units_Sold") -> Column:
-    return num(column)
-
-
 def _finite_or_null(x: Column) -> Column:
     """x with NaN turned into null (infinities kept)."""
     return F.when(~F.isnan(x), x)
@@ -103,7 +100,8 @@ def impute_group_mean(df: DataFrame, group: str = "Area") -> DataFrame:
     Negatives become 0 and values are rounded before the mean is taken. The
     per-group means are a small aggregate joined back with a left equi-join,
     so a null group never matches and stays null (a window would match it).
-    Adaptive execution broadcasts the means when they are small.
+    The means are written first, so that the planner knows their size and
+    broadcasts them instead of shuffling the lines by group.
     """
     y = _finite_or_null(num("Units_Sold"))
     y = round2(F.when(y < 0, F.lit(0.0)).otherwise(y))
@@ -113,6 +111,7 @@ def impute_group_mean(df: DataFrame, group: str = "Area") -> DataFrame:
         .groupBy(group)
         .agg(round2(F.avg("_y")).alias("_group_mean"))
     )
+    means = saved(means, "group_means")
     joined = staged.join(means, on=group, how="left")
     out = joined.withColumn("Units_Sold", F.coalesce(F.col("_y"), F.col("_group_mean")))
     return out.select(*df.columns).withColumn("Units_Sold", F.col("Units_Sold").cast("double"))
@@ -134,9 +133,3 @@ def clean_sales(df: DataFrame, exact_median: bool = False, median: Column | None
         week_year(w).alias("Year"),
         week_number(w).alias("Week"),
     )
-
-
-def raw_columns_present(df: DataFrame) -> None:
-    missing = [c for c in RAW_COLUMNS if c not in df.columns]
-    if missing:
-        raise ValueError(f"sales table lacks columns {missing}")

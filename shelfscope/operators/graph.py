@@ -12,13 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.storage import new_location
-
-
-def _saved(edges: DataFrame) -> DataFrame:
-    path = new_location(edges.sparkSession, "edges")
-    edges.write.parquet(path)
-    return edges.sparkSession.read.schema(edges.schema).parquet(path)
+from shelfscope.storage import saved
 
 
 def _linked_to_smallest(edges: DataFrame) -> DataFrame:
@@ -35,7 +29,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     ``left`` and ``right`` have the same type. Edges with a null end and loops are ignored.
     """
     real = edges.where(F.col(left) != F.col(right))  # leaves out null ends too
-    edges = _saved(real.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("other")).distinct())
+    edges = saved(real.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("other")).distinct(), "edges")
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
@@ -44,7 +38,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         larger = edges.select(F.col("other").alias("hub"), F.col("node").alias("far"))
         edges = larger.join(least.withColumnRenamed("node", "hub"), "hub").select(
             F.col("far").alias("node"), F.least("hub", "least").alias("other")).where("node != other").distinct()
-        edges = _saved(_linked_to_smallest(edges).distinct())
+        edges = saved(_linked_to_smallest(edges).distinct(), "edges")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.groupBy("node").agg(F.min("other").alias("component")).unionByName(

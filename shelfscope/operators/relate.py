@@ -38,7 +38,12 @@ def corr_pairs(df: DataFrame, nulls: str = "zero") -> DataFrame:
     if nulls == "zero":
         reading = {c: F.coalesce(v, F.lit(0.0)) for c, v in reading.items()}
     staged = df.select(*[v.alias(f"_{c}") for c, v in reading.items()])
-    sums = staged.agg(*[F.corr(f"_{a}", f"_{b}").alias(f"{a}|{b}") for a, b in UNKNOWN_PAIRS])
+    def corr(a: str, b: str):
+        """Null where a side is constant; rounding can't take it beyond 1."""
+        r = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+        return F.when(r > 1, F.lit(1.0)).when(r < -1, F.lit(-1.0)).otherwise(r)
+
+    sums = staged.agg(*[corr(f"_{a}", f"_{b}").alias(f"{a}|{b}") for a, b in UNKNOWN_PAIRS])
     rows = F.array(*[
         F.struct(F.lit(a).alias("left"), F.lit(b).alias("right"), F.col(f"`{a}|{b}`").alias("corr"))
         for a, b in UNKNOWN_PAIRS

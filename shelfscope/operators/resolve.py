@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 
 from shelfscope.functions.similarity import DEFAULT_METHOD, METHODS, Catalogue, score
 from shelfscope.sources.catalogue import options_explode
+from shelfscope.schema import DIMS
+from shelfscope.storage import saved
 
 MAX_CATALOGUE_OPTIONS = 2_000_000
 DEFAULT_THRESHOLD = 0.9
@@ -147,7 +149,7 @@ def _lookups(matcher: Matcher, pairs: DataFrame) -> DataFrame:
 
 def resolve_pairs(matcher: Matcher, pairs: DataFrame):
     """(known-key matches, unknown-key inferences) sharing one best-option search."""
-    best = matcher.best_options(_lookups(matcher, pairs)).cache()
+    best = saved(matcher.best_options(_lookups(matcher, pairs)), "best_options")
     return _known_best(matcher, pairs, best), _unknown_best(matcher, pairs, best)
 
 
@@ -202,7 +204,7 @@ def resolve_requests(matcher: Matcher, requests: DataFrame, pairs: DataFrame) ->
     n_pairs = pairs.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
     status = (
         F.when(F.coalesce(F.col("_n"), F.lit(0)) == 0, F.lit("unparsed"))
-        .when(F.lit(matcher.n_options) == 0, F.lit("no_options"))
+        .when(F.col("filters").isNull(), F.lit("no_options"))
         .otherwise(F.lit("ok"))
     )
     out = (
@@ -213,7 +215,7 @@ def resolve_requests(matcher: Matcher, requests: DataFrame, pairs: DataFrame) ->
     )
     return out.select(
         "request_id", status.alias("status"),
-        F.when(status == "ok", F.coalesce(F.col("filters"), F.create_map().cast("map<string,string>"))).alias("filters"),
+        "filters",
         F.coalesce(F.col("low_confidence"), F.lit(0)).cast("int").alias("low_confidence"),
     )
 
@@ -227,3 +229,30 @@ def unknown_key_report(matcher: Matcher, pairs: DataFrame) -> DataFrame:
     counts = unknown.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("request_id").alias("requests"))
     return counts.join(top, "key").select("key", "n", "requests", "top_field")
+
+
+def service_quality(matcher: Matcher, requests: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per model version: requests, unusable and correct ones, pairs, unknown keys, low-confidence values.
+
+    ``requests`` holds one (request_id, model_version) per request.
+    """
+    known, unknown = resolve_pairs(matcher, pairs)
+    low = known.select("request_id", "score").unionByName(unknown.select("request_id", "score")).groupBy("request_id").agg(
+        F.count_if(F.col("score") < matcher.threshold).alias("_low"))
+    options = matcher.options.select(F.col("field").alias("key"), F.col("opt").alias("value"), F.lit(True).alias("_right"))
+    checked = pairs.join(options, ["key", "value"], "left").groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("_pairs"), F.count("_right").alias("_right"), F.count_if(~matcher.known()).alias("_unknown"))
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("long")
+    return requests.join(checked, "request_id", "left").join(low, "request_id", "left").groupBy("model_version").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("_pairs").isNull()).alias("unusable"),
+        F.count_if(F.col("_pairs") == F.col("_right")).alias("correct"), total("_pairs").alias("pairs"),
+        total("_unknown").alias("unknown_keys"), total("_low").alias("low_confidence"))
+
+
+def catalogue_coverage(catalogue: DataFrame, sales: DataFrame) -> DataFrame:
+    """(field, value, in_catalogue, lines) for every option and every value that a sales line holds."""
+    options = options_explode(catalogue).select("field", F.col("opt").alias("value"), F.lit(True).alias("_listed"))
+    values = sales.select(F.inline(F.array(*[F.struct(F.lit(d).alias("field"), F.col(d).alias("value")) for d in DIMS])))
+    used = values.where(F.col("value").isNotNull()).groupBy("field", "value").agg(F.count(F.lit(1)).alias("lines"))
+    return options.join(used, ["field", "value"], "full").select(
+        "field", "value", F.coalesce("_listed", F.lit(False)).alias("in_catalogue"), F.coalesce("lines", F.lit(0)).alias("lines"))

@@ -10,10 +10,10 @@ from shelfscope.schema import DIMS
 
 # Rank accuracy of approximate quantiles: 1/10000 of the row count.
 QUANTILE_ACCURACY = 10_000
+# Theta sketches hold 2 ** 12 values: counts are exact up to there, and within about 2% beyond.
+SKETCH_SIZE = 12
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
-# Below this estimate a column's distinct count is recounted exactly.
-EXACT_BELOW = 1_000
 
 
 def latency_quantiles(outputs: DataFrame) -> DataFrame:
@@ -48,21 +48,13 @@ def approx_distinct_per_week(sales: DataFrame) -> DataFrame:
 
 
 def distinct_counts_approx(sales: DataFrame, columns=None) -> DataFrame:
-    """Distinct non-null texts per dimension column.
+    """Distinct non-null texts per dimension column, exact for a few thousand values.
 
-    The columns are unpivoted to (column, value) so each column gets its own
-    HyperLogLog++ sketch in one grouped pass; columns whose estimate is below
-    EXACT_BELOW are then recounted exactly in one more pass over those
-    columns only, so low-cardinality columns come out exact. Only the
-    per-column estimates (one number each) reach the driver.
+    The columns are unpivoted to (column, value), and each gets a sketch of its
+    own in one pass.
     """
     columns = list(columns or DIMS)
-    long = sales.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).alias("v")) for c in columns
-    ])))
-    est = {r["column"]: r["n"] for r in long.groupBy("column").agg(
-        F.approx_count_distinct("v", DISTINCT_RSD).alias("n")).collect()}
-    small = [c for c in columns if est.get(c, 0) < EXACT_BELOW]
-    exact = sales.agg(*[F.count_distinct(c).alias(c) for c in small]).first() if small else {}
-    rows = [(c, int(exact[c]) if c in small else int(est.get(c, 0))) for c in columns]
-    return sales.sparkSession.createDataFrame(rows, "column string, n_distinct bigint")
+    long = sales.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("v")) for c in columns])))
+    counts = long.groupBy("column").agg(F.theta_sketch_estimate(F.theta_sketch_agg("v", SKETCH_SIZE)).alias("n_distinct"))
+    named = sales.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return named.join(counts, "column", "left").select("column", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"))

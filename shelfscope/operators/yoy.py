@@ -75,7 +75,7 @@ def yoy_compare(df: DataFrame, start: int = DEFAULT_START, end: int = DEFAULT_EN
         F.col("Sales_Excl_Tax").alias("Sales_This_Year"),
     )
     ly = last_year_lines(df, start, end, filters).select(
-        *DIMS, (F.col("Fiscal_Week") + 100).alias("Fiscal_Week"),
+        *DIMS, week_next_year(F.col("Fiscal_Week")).alias("Fiscal_Week"),
         F.col("Units_Sold").alias("Units_Last_Year"),
         F.col("Sales_Excl_Tax").alias("Sales_Last_Year"),
     )
@@ -83,6 +83,11 @@ def yoy_compare(df: DataFrame, start: int = DEFAULT_START, end: int = DEFAULT_EN
     return joined.select(*KEYS, "Units_This_Year", "Sales_This_Year", "Units_Last_Year", "Sales_Last_Year")
 
 
+def week_next_year(w: Column) -> Column:
+    """The same week one year later; null beyond the largest 32-bit number."""
+    return F.try_add(w, F.lit(100))
+
+
 def _keyed(cols) -> Column:
     cond = F.lit(True)
     for c in cols:
@@ -105,13 +110,13 @@ def side_groups(lines: DataFrame, start: int | None = None, end: int | None = No
     w = F.col("Fiscal_Week")
     s = F.col("Sales_Excl_Tax")
     if start is None:
-        in_t, in_l = F.lit(True), F.lit(True)
+        in_t, in_l = F.lit(True), week_next_year(w).isNotNull()
     else:
-        in_t, in_l = w.between(start, end), (w + 100).between(start, end)
+        in_t, in_l = w.between(start, end), w.between(start - 100, end - 100)
     sides = F.filter(
         F.array(
             F.when(in_t, F.struct(F.lit(True).alias("t"), w.alias("k"), s.alias("s"))),
-            F.when(in_l, F.struct(F.lit(False).alias("t"), (w + 100).alias("k"), s.alias("s"))),
+            F.when(in_l, F.struct(F.lit(False).alias("t"), week_next_year(w).alias("k"), s.alias("s"))),
         ),
         lambda x: x.isNotNull(),
     )
@@ -140,7 +145,7 @@ def with_contributions(groups: DataFrame, dims=None) -> DataFrame:
 def _range_groups(df, start, end, filters):
     lines = df.where(
         dimension_filter(df, filters)
-        & (F.col("Fiscal_Week").between(start, end) | (F.col("Fiscal_Week") + 100).between(start, end))
+        & (F.col("Fiscal_Week").between(start, end) | F.col("Fiscal_Week").between(start - 100, end - 100))
         & (_year_bounds(df, start, end) | _year_bounds(df, start - 100, end - 100))
     )
     return with_contributions(side_groups(lines, start, end))
@@ -205,6 +210,24 @@ def yoy_latest_year(df: DataFrame, filters: Mapping[str, str] | None = None) ->
     )
 
 
+def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Comparison rows, each with both sales totals beside it."""
+    named = totals.select(F.col("Sales_This_Year").alias("Total_Sales_This_Year"), F.col("Sales_Last_Year").alias("Total_Sales_Last_Year"))
+    return rows.withColumns({name: named.select(name).scalar() for name in named.columns})
+
+
+def yoy_latest_year_rows(df: DataFrame, filters: Mapping[str, str] | None = None) -> DataFrame:
+    """Row-level comparison of the latest year in the data with the year before, whole years."""
+    valid = df.where(dimension_filter(df, filters) & is_real_week(F.col("Fiscal_Week")))
+    year = week_year(F.col("Fiscal_Week"))
+    latest = valid.agg(F.max(year).alias("y")).select("y").scalar()
+    side = lambda age, name: valid.where(year == latest - age).select(
+        *DIMS, (F.col("Fiscal_Week") + 100 * age).alias("Fiscal_Week"),
+        F.col("Units_Sold").alias(f"Units_{name}_Year"), F.col("Sales_Excl_Tax").alias(f"Sales_{name}_Year"))
+    return side(0, "Current").join(side(1, "Previous"), KEYS, "full").select(
+        *KEYS, "Units_Current_Year", "Sales_Current_Year", "Units_Previous_Year", "Sales_Previous_Year")
+
+
 def yoy_unaligned(df: DataFrame, start: int = DEFAULT_START, end: int = DEFAULT_END,
                   filters: Mapping[str, str] | None = None) -> DataFrame:
     """Parity form of the reworked comparison: Year and Week bounds filtered separately.
@@ -231,7 +254,7 @@ def yoy_unaligned(df: DataFrame, start: int = DEFAULT_START, end: int = DEFAULT_
 
 def _unpaired_sides(df: DataFrame, start: int, end: int, extra=()) -> DataFrame:
     w = F.col("Fiscal_Week")
-    in_t, in_l = w.between(start, end), (w + 100).between(start, end)
+    in_t, in_l = w.between(start, end), w.between(start - 100, end - 100)
     lines = df.where((in_t | in_l) & (_year_bounds(df, start, end) | _year_bounds(df, start - 100, end - 100)))
     return lines.select(
         *extra,
@@ -292,7 +315,7 @@ def weekly_sales_series(df: DataFrame) -> DataFrame:
         F.sum("Sales_Excl_Tax").alias("sales"),
         F.sum("Units_Sold").alias("units"),
     )
-    prior = weekly.select((F.col("Fiscal_Week") + 100).alias("Fiscal_Week"), F.col("sales").alias("sales_last_year"))
+    prior = weekly.select(week_next_year(F.col("Fiscal_Week")).alias("Fiscal_Week"), F.col("sales").alias("sales_last_year"))
     return weekly.join(prior, on="Fiscal_Week", how="left").select(
         "Fiscal_Week", "lines", "sales", "units", "sales_last_year")
 
@@ -308,7 +331,7 @@ def store_week_sales(df: DataFrame) -> DataFrame:
         F.sum("Sales_Excl_Tax").alias("sales"),
     )
     prior = per.select(
-        F.col("Store").alias("_ps"), (F.col("Fiscal_Week") + 100).alias("_pw"),
+        F.col("Store").alias("_ps"), week_next_year(F.col("Fiscal_Week")).alias("_pw"),
         F.col("sales").alias("sales_last_year"),
     )
     joined = per.join(prior, (per["Store"].eqNullSafe(prior["_ps"])) & (per["Fiscal_Week"] == prior["_pw"]), "left")

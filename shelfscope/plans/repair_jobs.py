@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shelfscope.operators import resolve as R
 from shelfscope.sources import outputs as O
 from shelfscope.sources.catalogue import options_explode as _options_explode
-from shelfscope.sources.tables import field_options, filter_outputs
+from shelfscope.sources.tables import field_options, filter_outputs, sales_raw
+from shelfscope.sources.versioned import write_version
+from shelfscope.storage import saved, table_location
 
 
 def current_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +33,15 @@ def latest_output_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_outputs(spark, data_dir)
 
 
+def stored_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current outputs parsed once; those that can't be used go to the quarantine table, which is replaced."""
+    found = saved(parsed(spark, data_dir), "parsed_outputs")
+    write_version(O.quarantine(found), table_location(spark, "output_quarantine"))
+    return found
+
+
 def parse_filter_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pairs(spark, data_dir)
+    return O.filter_pairs(stored_outputs(spark, data_dir))
 
 
 def quarantine_filter_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,14 +83,28 @@ def resolve_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = parsed(spark, data_dir)
-    return R.resolve_requests(matcher(spark, data_dir), p, O.filter_pairs(p))
+    """Repair every request and store the result, one row per request, in place of the last one."""
+    found = stored_outputs(spark, data_dir)
+    resolved = R.resolve_requests(matcher(spark, data_dir), found, O.filter_pairs(found))
+    return spark.read.schema(resolved.schema).parquet(write_version(resolved, table_location(spark, "resolved_requests")))
 
 
 def unknown_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.unknown_key_report(matcher(spark, data_dir), pairs(spark, data_dir))
 
 
+def filter_service_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good the outputs of each model version are, every request counted once."""
+    current = current_outputs(spark, data_dir)
+    found = saved(O.parsed_outputs(current), "parsed_outputs")
+    return R.service_quality(matcher(spark, data_dir), current.select("request_id", "model_version"), O.filter_pairs(found))
+
+
+def catalogue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Options that no line uses, and values of sales lines that are no options."""
+    return R.catalogue_coverage(field_options(spark, data_dir), sales_raw(spark, data_dir))
+
+
 def output_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfscope.operators.stats import latency_quantiles
     return latency_quantiles(filter_outputs(spark, data_dir))
@@ -91,7 +114,7 @@ def resolved_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each service question with its repaired filters."""
     from shelfscope.operators.clean import clean_sales
     from shelfscope.operators.questions import resolved_yoy as answer
-    from shelfscope.sources.tables import sales_raw, yoy_questions
+    from shelfscope.sources.tables import yoy_questions
 
     resolved = resolve_requests(spark, data_dir)
     return answer(clean_sales(sales_raw(spark, data_dir)), yoy_questions(spark, data_dir), resolved)

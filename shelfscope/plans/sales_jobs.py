@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators import clean, dedupe, fiscal, profile
 from shelfscope.sources.tables import sales_raw
 from shelfscope.plans.sql_rules import KEY_LIST, num as _num, week as _week, year as _year
 
-
-def scan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_raw(spark, data_dir)
+log = logging.getLogger(__name__)
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,8 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of what is wrong with the raw table; the null count of every column is logged."""
+    log.info("nulls by column: %s", {row["column"]: row["n_null"] for row in profile_columns(spark, data_dir).collect()})
     return profile.sales_quality_report(sales_raw(spark, data_dir))
 
 

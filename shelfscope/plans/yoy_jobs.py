@@ -7,6 +7,8 @@ prune partitions; here the cleaning runs inside the same plan.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators import questions as Q
@@ -14,6 +16,10 @@ from shelfscope.operators import relate, yoy
 from shelfscope.operators.clean import clean_sales
 from shelfscope.sources.tables import sales_raw, yoy_questions
 from shelfscope.plans import sql_rules as _S
+from shelfscope.sources.versioned import write_version
+from shelfscope.storage import table_location
+
+log = logging.getLogger(__name__)
 
 STATE_QUESTION = dict(start=202301, end=202325, filters={"State": "State_3"})
 SUBCATEGORY_QUESTION = dict(start=202334, end=202336, filters={"Sub_Category_Name": "Sub_Category_Name_448"})
@@ -29,9 +35,23 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yoy_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-level comparison; its two totals are logged."""
+    log.info("sales this year and last year: %s", yoy_totals(spark, data_dir).first())
     return yoy.yoy_compare(cleaned(spark, data_dir), **DEFAULT_QUESTION)
 
 
+def yoy_compare_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-level comparison with both totals on every row."""
+    clean = cleaned(spark, data_dir)
+    return yoy.with_totals(yoy.yoy_compare(clean, **DEFAULT_QUESTION), yoy.yoy_totals(clean, **DEFAULT_QUESTION))
+
+
+def yoy_latest_year_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-level comparison of the latest year with the one before; its two totals are logged."""
+    log.info("latest year against the year before: %s", yoy_latest_year(spark, data_dir).first())
+    return yoy.yoy_latest_year_rows(cleaned(spark, data_dir))
+
+
 def yoy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return yoy.yoy_totals(cleaned(spark, data_dir), **DEFAULT_QUESTION)
 
@@ -81,7 +101,9 @@ def store_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yoy_question_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.question_batch(cleaned(spark, data_dir), yoy_questions(spark, data_dir))
+    """Answer the whole question log and store the answers, one row per question, in place of the last ones."""
+    answers = Q.question_batch(cleaned(spark, data_dir), yoy_questions(spark, data_dir))
+    return spark.read.schema(answers.schema).parquet(write_version(answers, table_location(spark, "question_answers")))
 
 
 def yoy_question_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,10 @@ def parse_output_text(text):
         return ("non_string_value", None, None)
     if not obj:
         return ("empty", None, None)
+    try:
+        "".join(text for member in obj for text in member).encode()
+    except UnicodeEncodeError:  # half of an escaped character pair is no text
+        return ("not_json", None, None)
     return (None, [k for k, _ in obj], [v for _, v in obj])
 
 

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 PREFIX = "v-"
 LAYER_MARK = "-layer"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _TAG = re.compile(r"[A-Za-z0-9_]+")
 
 
@@ -99,11 +98,6 @@ def write_layer(df: DataFrame, base: str, partition_by, tag: str | None = None)
     return write_version(df, base, partition_by, suffix=layer_suffix(tag))
 
 
-def partition_key(names, values) -> str:
-    """Folder path of one partition, e.g. ``Year=2023/Week=5`` (null as Hive's default name)."""
-    return "/".join(f"{n}={NULL_PARTITION if v is None else v}" for n, v in zip(names, values))
-
-
 def current_partitions(spark: SparkSession, base: str, depth: int) -> dict[str, str]:
     """Partition folder (``Year=2023/Week=5``) -> version folder holding its current copy.
 
@@ -127,20 +121,16 @@ def current_partitions(spark: SparkSession, base: str, depth: int) -> dict[str,
     return out
 
 
-def read_current(
-    spark: SparkSession, base: str, schema, depth: int, only: set[str] | None = None
-) -> DataFrame:
+def read_current(spark: SparkSession, base: str, schema, depth: int) -> DataFrame:
     """The current table under ``base``: each partition from its newest copy.
 
-    ``only`` restricts the read to the named partition folders. Each version
-    is read with its own partition paths, so the scan lists just the current
-    partitions and keeps the partition columns for pruning.
+    Each version is read with its own partition paths, so the scan lists just
+    the current partitions and keeps the partition columns for pruning.
     """
     current = current_partitions(spark, base, depth)
     by_version: dict[str, list[str]] = {}
     for key, version in sorted(current.items()):
-        if only is None or key in only:
-            by_version.setdefault(version, []).append(f"{version}/{key}")
+        by_version.setdefault(version, []).append(f"{version}/{key}")
     reads = [
         spark.read.schema(schema).option("basePath", version).parquet(*paths)
         for version, paths in sorted(by_version.items())

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -30,6 +30,22 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder of a table that every run replaces or merges into."""
+    return os.path.join(shared_dir(spark), "shelfscope", "tables", name)
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet into the shared folder and read again.
+
+    Its parts are computed once, a lost executor costs no more than a new read,
+    nothing stays in memory, and the planner knows its size.
+    """
+    path = new_location(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_location(spark: SparkSession, label: str) -> str:
     """A folder name under the shared folder that no earlier run used."""
     return os.path.join(shared_dir(spark), "shelfscope", f"{label}-{uuid.uuid4().hex}")

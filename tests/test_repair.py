@@ -57,7 +57,7 @@ def test_latest_output_and_resolution(spark):
     assert res[1]["low_confidence"] == 1
     assert res[2]["filters"] == {"Store": "Store_11"}
     assert res[3]["status"] == "unparsed" and res[3]["filters"] is None
-    assert res[4]["status"] == "ok" and res[4]["filters"] == {}
+    assert res[4]["status"] == "no_options" and res[4]["filters"] is None
     msgs = {(r["request_id"], r["pos"], r["seq"]): r["message"] for r in R.resolve_messages(m, pairs).collect()}
     assert msgs[(1, 1, 0)] == "Unrecognized key 'Stor' inferred as 'Store'."
     assert msgs[(1, 0, 0)] == "Inferred key value for 'State' as 'State_1' with low confidence (score: 0.60)."
