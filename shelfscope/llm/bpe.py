@@ -15,6 +15,9 @@ import heapq
 import json
 import os
 import re
+import struct
+import sys
+from array import array
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -23,7 +26,7 @@ from tokenizers import Tokenizer
 
 from shelfscope.llm.text import output_schema
 
-CACHE_WORDS = 400_000
+CACHE_WORDS = 1_000_000
 
 
 def tokenizer_definition(path: str | None = None) -> str:
@@ -44,8 +47,6 @@ class Merger:
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self.ranks = {ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(pairs)}
         self.merged = [ids[left + right] for left, right in pairs]
-        self.vocabulary = {id_: symbol for symbol, id_ in ids.items()}
-        self.id_bytes = {id_: id_.to_bytes(4, "little") for id_ in self.vocabulary}
 
     def ids(self, word: str) -> list[int]:
         """The token ids of ``word``."""
@@ -75,22 +76,21 @@ class Merger:
                 heapq.heappush(queue, rank << 32 | left)
         return [id_ for id_ in symbols if id_ >= 0]
 
-    def __call__(self, word: str) -> tuple[bytes, str]:
-        """(ids as little-endian unsigned 32-bit integers, vocabulary strings joined by a space)."""
+    def __call__(self, word: str) -> bytes:
+        """The same as little-endian unsigned 32-bit integers."""
         ids = self.ids(word)
-        return b"".join([self.id_bytes[x] for x in ids]), " ".join([self.vocabulary[x] for x in ids])
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class LibraryMerger:
-    """The same by the tokenizers library, ids only."""
+    """The same by the tokenizers library."""
 
     def __init__(self, definition: str):
-        library = Tokenizer.from_str(definition)
-        self.model = library.model
-        self.id_bytes = [id_.to_bytes(4, "little") for id_ in range(library.get_vocab_size())]
+        self.model = Tokenizer.from_str(definition).model
 
-    def __call__(self, word: str) -> tuple[bytes, str]:
-        return b"".join([self.id_bytes[token.id] for token in self.model.tokenize(word)]), ""
+    def __call__(self, word: str) -> bytes:
+        ids = [token.id for token in self.model.tokenize(word)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class TextEncoder(dict):
@@ -105,43 +105,47 @@ class TextEncoder(dict):
     #: How the tokenizer splits such chunks into words, once in lower case.
     PLAIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
-    def __init__(self, definition: str, merge: Callable[[str], tuple[bytes, str]]):
+    def __init__(self, definition: str, merge: Callable[[str], bytes]):
         super().__init__()
         library = Tokenizer.from_str(definition)
         self.merge, self.normalizer, self.splitter = merge, library.normalizer, library.pre_tokenizer
-        self.special = {token.content: id_ for id_, token in library.get_added_tokens_decoder().items()}
+        self.special = {token.content: struct.pack("<I", id_) for id_, token in library.get_added_tokens_decoder().items()}
         self.special_at = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-
+        self.vocabulary = {id_: symbol for symbol, id_ in library.get_vocab().items()}
         letters = [chr(x) for x in (*range(0xDF, 0xF7), *range(0xF8, 0x100))]
         self.as_symbols = {ord(x): self.splitter.pre_tokenize_str(x)[0][0] for x in letters}
 
     def words(self, chunk: str) -> list[str]:
         return [word for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(chunk))]
 
-    def __missing__(self, key: bytes | str) -> tuple[bytes, str]:
+    def __missing__(self, key: bytes | str) -> bytes:
         if isinstance(key, str):
             found = self.merge(key)
         else:
-            parts, chunk = [], key.decode()
+            chunk = key.decode()
             if self.PLAIN.fullmatch(chunk) and "<|" not in chunk:
                 words = self.PLAIN_WORDS.findall(chunk.lower())
-                parts = [self[word if word.isascii() else word.translate(self.as_symbols)] for word in words]
+                if not chunk.isascii():
+                    words = [word.translate(self.as_symbols) for word in words]
+                found = self[words[0]] if len(words) == 1 else b"".join([self[word] for word in words])
             else:
-                for part in self.special_at.split(chunk) if self.special_at else [chunk]:
-                    if part in self.special:
-                        parts.append((self.special[part].to_bytes(4, "little"), part))
-                    else:
-                        parts += [self[word] for word in self.words(part)]
-            found = parts[0] if len(parts) == 1 else (b"".join(x for x, _ in parts), " ".join(x for _, x in parts))
+                parts = self.special_at.split(chunk) if self.special_at else [chunk]
+                found = b"".join([self.special.get(part) or b"".join([self[word] for word in self.words(part)]) for part in parts])
         self[key] = found
         return found
 
-    def encode(self, text: str | None) -> tuple[bytes, str]:
-        """(ids as little-endian unsigned 32-bit integers, decoded text); null counts as empty."""
+    def encode(self, text: str | None) -> bytes:
+        """Token ids as little-endian unsigned 32-bit integers; null counts as empty."""
         if len(self) > CACHE_WORDS:
             self.clear()
-        found = [self[chunk] for chunk in (text or "").encode().split()]
-        return b"".join([ids for ids, _ in found]), " ".join([decoded for ids, decoded in found if ids])
+        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+
+    def decode(self, ids: bytes) -> str:
+        """The vocabulary strings of the ids, a space between two."""
+        numbers = array("I", ids)
+        if sys.byteorder == "big":
+            numbers.byteswap()
+        return " ".join(map(self.vocabulary.__getitem__, numbers))
 
 
 @functools.lru_cache(maxsize=2)
@@ -168,11 +172,11 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition.value).encode
+        codec = encoder(definition.value)
         for batch in batches:
             for at in range(0, max(batch.num_rows, 1), 256):
                 part = batch.slice(at, 256)
-                found = [encode(text) for text in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([x for x, _ in found], pa.binary()), pa.array([x for _, x in found], pa.string())], names=[id_col, "ids", "decoded"])
+                ids = [codec.encode(text) for text in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.string())], names=[id_col, "ids", "decoded"])
 
     return docs.select(id_col, text_col).mapInArrow(run, output_schema([(id_col, kind), ("ids", "binary"), ("decoded", "string")]))

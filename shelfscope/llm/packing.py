@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm.bpe import encoder, shared_definition
-from shelfscope.llm.store import saved
+from shelfscope.storage import saved
 from shelfscope.llm.text import output_schema
 
 CAPACITY = 2048
@@ -157,7 +157,7 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 part = batch.slice(at, 256)
                 rows, pieces = [], []
                 for row, text in enumerate(part.column(1).to_pylist()):
-                    ids = encode(text)[0] + end
+                    ids = encode(text) + end
                     for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                         rows.append(row)
                         pieces.append((piece, start // 4, ids[start:start + 4 * capacity]))
