@@ -25,6 +25,8 @@ FAN_IN = 2
 BATCHES = 3
 BLANKS = " \t\n\x0b\x0c\r"
 HASHES = ["_h1", "_h2"]
+#: Columns added to documents for a while, named so that they clash with none of theirs.
+LINES, DROPPED = "__all_lines__", "__dropped_lines__"
 
 
 def _lines(text_col: str) -> Column:
@@ -87,12 +89,12 @@ def drop_repeated_lines(docs: DataFrame, runs: LineRuns) -> DataFrame:
     """
     id_col, text_col = runs.id_col, runs.text_col
     lines = _hashed(docs.select(F.col(id_col).alias("_id"), F.posexplode(_lines(text_col)).alias("_at", "_line")).select("_id", "_at", _key(F.col("_line")).alias("_key")), runs.min_chars)
-    dropped = lines.join(runs.repeated(), HASHES).where(F.col("_id") < F.col("last")).groupBy("_id").agg(F.collect_list("_at").alias("_dropped"))
-    docs = docs.drop("n_lines", "n_dropped").join(dropped, F.col(id_col) == F.col("_id"), "left").drop("_id")
-    docs = docs.withColumn("_lines", _lines(text_col)).withColumn("n_lines", F.size("_lines").cast("long"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_dropped"))
-    text = F.when(F.col("_dropped").isNull(), F.coalesce(text_col, F.lit(""))).otherwise(F.array_join(F.transform(kept, lambda at: F.col("_lines")[at]), "\n"))
-    return docs.withColumns({text_col: text, "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long")}).drop("_lines", "_dropped")
+    dropped = lines.join(runs.repeated(), HASHES).where(F.col("_id") < F.col("last")).groupBy(F.col("_id").alias(id_col)).agg(F.collect_list("_at").alias(DROPPED))
+    docs = docs.drop("n_lines", "n_dropped").join(dropped, id_col, "left")
+    docs = docs.withColumn(LINES, _lines(text_col)).withColumn("n_lines", F.size(LINES).cast("long"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(LINES) - 1), F.col(DROPPED))
+    text = F.when(F.col(DROPPED).isNull(), F.coalesce(text_col, F.lit(""))).otherwise(F.array_join(F.transform(kept, lambda at: F.col(LINES)[at]), "\n"))
+    return docs.withColumns({text_col: text, "n_dropped": F.coalesce(F.size(DROPPED), F.lit(0)).cast("long")}).drop(LINES, DROPPED)
 
 
 def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", batches: int = BATCHES, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:

@@ -10,7 +10,8 @@ pieces of each length, however many pieces there are:
 2. Best fit. What is left goes, longest first, into the sequence with the
    smallest gap that still takes it.
 
-Spark then numbers the pieces of each length and looks up their places.
+If best fit alone needs fewer sequences, as it may where hardly anything fits
+exactly, its plan is taken. Spark then numbers the pieces of each length and looks up their places.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from shelfscope.storage import saved
 from shelfscope.llm.text import output_schema
 
 CAPACITY = 2048
+#: Columns added to pieces for a while, named so that they clash with none of theirs.
+GROUP, RANK = "__group__", "__rank__"
 #: Pieces numbered by one task, about.
 ROWS_PER_TASK = 2_000_000
 
@@ -92,7 +95,9 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
                 break
             plan.append((lengths, times))
             left.take(lengths, times)
-    return plan + _best_fit(left.counts, capacity)
+    plan += _best_fit(left.counts, capacity)
+    plain = _best_fit(np.array([counts.get(length, 0) for length in range(capacity + 1)], np.int64), capacity)
+    return min(plan, plain, key=lambda found: sum(times for _, times in found))
 
 
 def _best_fit(counts: np.ndarray, capacity: int) -> list[tuple[Counter, int]]:
@@ -180,25 +185,25 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     pieces = saved(pieces.drop(*clashes), "pieces")
     others = [c for c in pieces.columns if c != "length"]
     groups = max(1, pieces.count() // ROWS_PER_TASK)
-    pieces = pieces.withColumn("_group", F.pmod(F.xxhash64(*others), F.lit(groups)))
-    sizes = pieces.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("_n"))
+    pieces = pieces.withColumn(GROUP, F.pmod(F.xxhash64(*others), F.lit(groups)))
+    sizes = pieces.groupBy("length", GROUP).agg(F.count(F.lit(1)).alias("_n"))
     counts = {row[0]: row[1] for row in sizes.groupBy("length").agg(F.sum("_n")).collect()}  # at most ``capacity`` rows
     if any(not 1 <= length <= capacity for length in counts):
         raise ValueError(f"lengths must lie between 1 and {capacity}")
     places = _places(plan_sequences(counts, capacity))
-    before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.select("length", "_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("length", "_group").orderBy(*others)
+    before = Window.partitionBy("length").orderBy(GROUP).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select("length", GROUP, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("length", GROUP).orderBy(*others)
     ranked = (
-        pieces.withColumn("_rank", F.row_number().over(within).cast("long"))
-        .join(sizes, ["length", "_group"]).withColumn("_rank", F.col("_rank") - 1 + F.col("_before"))
-        .select(*pieces.columns[:-1], "_rank")
+        pieces.withColumn(RANK, F.row_number().over(within).cast("long"))
+        .join(sizes, ["length", GROUP]).withColumn(RANK, F.col(RANK) - 1 + F.col("_before"))
+        .select(*pieces.columns[:-1], RANK)
     )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = places[:, 0] << 48 | places[:, 1]
         for batch in batches:
-            length, rank = (batch.column(name).to_numpy().astype(np.int64) for name in ("length", "_rank"))
+            length, rank = (batch.column(name).to_numpy().astype(np.int64) for name in ("length", RANK))
             _, first, copies, offset, sequence = places[np.searchsorted(keys, length << 48 | rank, "right") - 1].T
             added = [pa.array(sequence + (rank - first) // copies), pa.array(offset + (rank - first) % copies * length)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *added], names=[*batch.schema.names[:-1], "sequence_id", "offset"])

@@ -173,7 +173,7 @@ def train_chain(texts: pa.Array, toxic: np.ndarray, clean_weight: float = 1.0, s
         model.bias += rate * error.sum() / np.sqrt(total_b)
         before, after = ahead[place[follows], chain[follows]], (factor * behind)[place[follows + 1], chain[follows + 1]]
         joint = np.exp(model.moves)[:, :, None] * np.array([[np.ones_like(before), after], [before, before * after]])
-        slope = seen - (joint / joint.sum((0, 1))).sum(2) - decay * model.moves
+        slope = seen - (joint / joint.sum((0, 1))).sum(2) - model.moves
         total_m += slope ** 2
         model.moves += rate * slope / np.sqrt(total_m)
     return model
