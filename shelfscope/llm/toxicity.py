@@ -25,7 +25,7 @@ from shelfscope.llm import text as tx
 
 CHAIN = 64
 #: Labelled documents taken for training, at most, of each label.
-SAMPLE_PER_LABEL = 2500
+SAMPLE_PER_LABEL = 800
 #: A form counts as toxic from so many toxic texts on, if they are this share of all texts with it.
 MIN_SUPPORT = 8
 MIN_PRECISION = 0.85
@@ -74,9 +74,13 @@ class Chain:
         """(word, known form) of all matches."""
         if not len(self.known):
             return np.empty(0, np.int64), np.empty(0, np.int64)
-        at = np.minimum(np.searchsorted(self.known, forms), len(self.known) - 1)
-        word, which = np.nonzero(self.known[at] == forms)
-        return word, at[word, which]
+        words, found = [], []
+        for column in forms.T:
+            at = np.minimum(np.searchsorted(self.known, column), len(self.known) - 1)
+            word = np.flatnonzero(self.known[at] == column)
+            words.append(word)
+            found.append(at[word])
+        return np.concatenate(words), np.concatenate(found)
 
     def scores(self, n: int, found: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
         return np.bincount(found[0], self.weights[found[1]], minlength=n) + self.bias
