@@ -91,8 +91,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.Chain:
     """Trained on the labelled documents outside fold 0 of 5."""
-    labelled = table(spark, data_dir, "documents").join(table(spark, data_dir, "labels").select("doc_id", "toxic").where(fold(5) != 0), "doc_id")
-    return toxicity.fit_toxicity(labelled)
+    return toxicity.fit_toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where(fold(5) != 0))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

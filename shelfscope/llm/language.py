@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -121,9 +122,12 @@ def fit_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Trains on at most ``per_language`` texts of each language; rows with a null text or language are left out."""
     known = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    parts = [known.where(F.col("lang") == row["lang"]).orderBy(F.xxhash64("id"), "id").limit(per_language).select("text").toArrow()["text"].combine_chunks().cast(pa.large_string()) for row in counts]
-    texts = pa.concat_arrays(parts) if parts else pa.array([], pa.large_string())
-    return train_language(texts, np.repeat([row["lang"] for row in counts], [len(part) for part in parts]))
+    if not counts:
+        return train_language(pa.array([], pa.large_string()), np.array([], object))
+    pick = lambda lang: known.where(F.col("lang") == lang).select("id").orderBy(F.xxhash64("id"), "id").limit(per_language)
+    chosen = F.broadcast(reduce(DataFrame.unionByName, [pick(row["lang"]) for row in counts]))  # bounded by both limits
+    sample = known.join(chosen, "id").orderBy("id").select("text", "lang").toArrow()
+    return train_language(sample["text"].combine_chunks().cast(pa.large_string()), sample["lang"].to_numpy(zero_copy_only=False).astype(str))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

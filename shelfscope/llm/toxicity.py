@@ -192,16 +192,19 @@ def _distinct(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return texts.take(pa.array(kept)), kept
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id", per_label: int = SAMPLE_PER_LABEL) -> Chain:
-    """Trains on at most ``per_label`` texts of each label, those with the smallest hash of their id.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id", per_label: int = SAMPLE_PER_LABEL) -> Chain:
+    """Trains on at most ``per_label`` texts of each label (0 and 1), those with the smallest hash of their id.
 
-    Rows with a null label are left out. Without any toxic text, the model finds none.
+    Other and null labels are left out. Without any toxic text, the model finds
+    none. The sample is chosen among the labels alone, so only its texts move.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label"))
-    parts = [rows.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_label).select("text").toArrow()["text"].combine_chunks() for label in (0, 1)]
-    texts = pa.concat_arrays([part.cast(pa.large_string()) for part in parts])
-    weight = rows.where("label = 0").count() / max(len(parts[0]), 1)
-    return train_chain(texts, np.repeat([False, True], [len(part) for part in parts]), weight)
+    rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    pick = lambda label: rows.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_label)
+    chosen = F.broadcast(pick(0).unionByName(pick(1)))  # 2 * per_label rows at most
+    sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id").orderBy("id").select("text", "label").toArrow()
+    toxic = sample["label"].to_numpy() == 1
+    weight = rows.where("label = 0").count() / max(int((~toxic).sum()), 1)
+    return train_chain(sample["text"].combine_chunks().cast(pa.large_string()), toxic, weight)
 
 
 def _judge(model: Chain, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:

@@ -191,7 +191,8 @@ def test_shared_lines_stay_in_the_last_document(docs, texts, batches):
 def test_toxic_words_are_learnt_and_located(spark):
     # Made-up insults in made-up prose.
     rows = [(k, prose(40) + (f" {RANDOM.choice(['Blorg', 'snerf'])}, " if k % 4 == 0 else " ") + prose(20), int(k % 4 == 0)) for k in range(400)]
-    model = toxicity.fit_toxicity(spark.createDataFrame(rows[:300], "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows[:300], "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(labelled.drop("toxic"), labelled.drop("text"))
     tests = spark.createDataFrame([*[(i, t) for i, t, _ in rows[300:]], (900, None), (901, ""), (902, "été BLORG snerf")], "doc_id long, text string")
     found = {r["doc_id"]: r for r in toxicity.score_toxicity(tests, model).collect()}
     assert all(found[i]["predicted"] == label for i, _, label in rows[300:])
