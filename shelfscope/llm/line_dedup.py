@@ -89,7 +89,8 @@ def drop_repeated_lines(docs: DataFrame, runs: LineRuns) -> DataFrame:
     """
     id_col, text_col = runs.id_col, runs.text_col
     lines = _hashed(docs.select(F.col(id_col).alias("_id"), F.posexplode(_lines(text_col)).alias("_at", "_line")).select("_id", "_at", _key(F.col("_line")).alias("_key")), runs.min_chars)
-    dropped = lines.join(runs.repeated(), HASHES).where(F.col("_id") < F.col("last")).groupBy(F.col("_id").alias(id_col)).agg(F.collect_list("_at").alias(DROPPED))
+    # Written first, so that the join can split a line that very many documents hold.
+    dropped = lines.join(saved(runs.repeated(), "repeated-lines"), HASHES).where(F.col("_id") < F.col("last")).groupBy(F.col("_id").alias(id_col)).agg(F.collect_list("_at").alias(DROPPED))
     docs = docs.drop("n_lines", "n_dropped").join(dropped, id_col, "left")
     docs = docs.withColumn(LINES, _lines(text_col)).withColumn("n_lines", F.size(LINES).cast("long"))
     kept = F.array_except(F.sequence(F.lit(0), F.size(LINES) - 1), F.col(DROPPED))
