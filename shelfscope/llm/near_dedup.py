@@ -32,6 +32,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 5
 STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Bitmaps of ``_likely_among``: this many of 4 KB each, 8 MB in all.
+BITMAPS, BITS = 2048, 32768
 
 
 def dart_signatures(elements: np.ndarray, weights: np.ndarray, rows: np.ndarray, n: int, k: int) -> np.ndarray:
@@ -130,6 +132,20 @@ def _shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, set array<long>")
 
 
+def _likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is in ``wanted``, and a few others, without moving any text.
+
+    Ids are looked up by hash in bitmaps of fixed total size, which are broadcast.
+    The more ids are wanted, the more others pass; none that is wanted is missed.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(BITMAPS * BITS))
+    bitmap, bit = F.floor(place / BITS).cast("int"), place % BITS
+    bitmaps = wanted.groupBy(bitmap.alias("bitmap")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    placed = docs.withColumn("bitmap", bitmap).join(F.broadcast(bitmaps), "bitmap")
+    return placed.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(docs.columns)
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS, bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
     """(id, class_id): documents linked by a similarity of ``similarity`` or more share a class, named by its smallest id.
 
@@ -145,8 +161,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     banded = first.select(F.col("first").alias("id"), F.explode("bands").alias("band"))
     chosen = banded.groupBy("band").agg(F.min_by("id", F.xxhash64("id", "band")).alias("other"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     pairs = saved(banded.join(chosen, "band").where("id != other").select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")).distinct(), "pairs")
-    wanted = pairs.select("id").union(pairs.select("other")).distinct()
-    sets = saved(_shingle_sets(docs.join(wanted, "id", "left_semi"), shingle_words), "shingle-sets")
+    wanted = pairs.select("id").union(pairs.select("other"))
+    sets = saved(_shingle_sets(_likely_among(docs, wanted), shingle_words), "shingle-sets")
     both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("other"), F.col("set").alias("other_set")), "other")
     shared = F.size(F.array_intersect("set", "other_set"))
     links = both.where(shared >= similarity * (F.size("set") + F.size("other_set") - shared)).select("id", "other")

@@ -147,6 +147,14 @@ def test_near_duplicates_share_a_class(spark):
     assert found == {5: 3, 3: 3, 9: 3, 1: 1, 2: 2, 4: 4, 6: 6, 7: 6, 8: 8}
 
 
+def test_likely_documents_hold_all_wanted_ones(spark):
+    docs = spark.range(-50_000, 50_000).withColumn("text", F.lit("a"))
+    wanted = docs.where("id % 7 = 3").select("id")
+    likely = near_dedup._likely_among(docs, wanted.union(wanted))
+    assert likely.join(wanted, "id", "left_semi").count() == wanted.count()
+    assert likely.count() < 1.01 * wanted.count()
+
+
 @pytest.mark.parametrize("frequent", [2, 100_000])
 def test_repeated_passages_go(docs, texts, frequent):
     seen, expected = set(), {}
