@@ -210,6 +210,27 @@ def yoy_latest_year(df: DataFrame, filters: Mapping[str, str] | None = None) ->
     )
 
 
+def yoy_summary(df: DataFrame) -> DataFrame:
+    """Both years' lines, sales and units per dimensions and week, for all weeks.
+
+    Every line counts in its own week and as last year in the week a year later.
+    ``pairs`` is the number of rows in which the two sides meet. A question's
+    sales are the sum of one side, times the other side's lines where they meet.
+    """
+    w = F.col("Fiscal_Week").cast("long")
+    sides = F.array(F.struct(F.lit(True).alias("this"), w.alias("week")), F.struct(F.lit(False).alias("this"), (w + 100).alias("week")))
+    lines = df.select(*DIMS, "Sales_Excl_Tax", "Units_Sold", F.inline(sides))
+    measures = []
+    for year, side in (("this_year", F.col("this")), ("last_year", ~F.col("this"))):
+        measures += [
+            F.count_if(side).alias(f"lines_{year}"),
+            round2(F.sum(F.when(side, F.col("Sales_Excl_Tax")))).alias(f"sales_{year}"),
+            round2(F.sum(F.when(side, F.col("Units_Sold")))).alias(f"units_{year}"),
+        ]
+    pairs = F.when(_keyed(DIMS), F.col("lines_this_year") * F.col("lines_last_year")).otherwise(F.lit(0)).cast("long")
+    return lines.groupBy(*DIMS, F.col("week").alias("Fiscal_Week")).agg(*measures).withColumn("pairs", pairs)
+
+
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Comparison rows, each with both sales totals beside it."""
     named = totals.select(F.col("Sales_This_Year").alias("Total_Sales_This_Year"), F.col("Sales_Last_Year").alias("Total_Sales_Last_Year"))

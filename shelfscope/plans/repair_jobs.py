@@ -120,6 +120,20 @@ def resolved_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer(clean_sales(sales_raw(spark, data_dir)), yoy_questions(spark, data_dir), resolved)
 
 
+def answer_question_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From service outputs to answers: repair the filters, save the cleaned sales, answer every logged question from them.
+
+    Repaired requests, unusable outputs and answers are stored, each in place of the last ones.
+    """
+    from shelfscope.operators.questions import answer_log
+    from shelfscope.plans.storage_jobs import clean_and_save
+    from shelfscope.sources.tables import yoy_questions
+
+    resolved = resolve_requests(spark, data_dir)
+    answers = answer_log(clean_and_save(spark, data_dir), yoy_questions(spark, data_dir), resolved)
+    return spark.read.schema(answers.schema).parquet(write_version(answers, table_location(spark, "question_log_answers")))
+
+
 # Reference SQL (DuckDB) for the catalogue and request-selection jobs.
 OPTIONS_EXPLODE_SQL = """
 SELECT field_pos, field, CAST(min(p) AS INTEGER) AS opt_pos, opt FROM (

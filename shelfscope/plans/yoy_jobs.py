@@ -106,6 +106,12 @@ def yoy_question_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(answers.schema).parquet(write_version(answers, table_location(spark, "question_answers")))
 
 
+def save_yoy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the comparison of all weeks per key, in place of the last one, for questions to add up."""
+    summary = yoy.yoy_summary(cleaned(spark, data_dir))
+    return spark.read.schema(summary.schema).parquet(write_version(summary, table_location(spark, "yoy_summary")))
+
+
 def yoy_question_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.question_reasons(yoy_questions(spark, data_dir))
 
