@@ -147,6 +147,27 @@ def test_near_duplicates_share_a_class(spark):
     assert found == {5: 3, 3: 3, 9: 3, 1: 1, 2: 2, 4: 4, 6: 6, 7: 6, 8: 8}
 
 
+def test_edits_of_one_text_share_its_class(spark):
+    # Each edit is about 0.85 similar to the text, but only about 0.73 to other edits.
+    base = [f"word{k}" for k in range(300)]
+    rows = [(500, " ".join(base))]
+    for k in range(400):
+        edit = list(base)
+        for place in range(5):
+            edit[place * 60 + RANDOM.randrange(5, 55)] = f"edit{k}"
+        rows.append((k, " ".join(edit)))
+    found = near_dedup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["class_id"] for r in found.collect()} == {0}
+
+
+def test_buckets_are_compared_until_one_component_is_left(spark):
+    # One bucket: a chain in which only neighbours are similar, and members similar to none.
+    sets = [(k, list(range(10 * k, 10 * k + 100))) for k in range(20)] + [(k, [-k]) for k in range(20, 40)]
+    members = spark.createDataFrame([(k, 7, 40) for k, _ in sets], "id long, band long, met long")
+    found = near_dedup._bucket_components(members, spark.createDataFrame(sets, "id long, set array<long>"), 0.8)
+    assert {r["node"]: r["component"] for r in found.collect()} == {k: 0 for k in range(20)}
+
+
 def test_likely_documents_hold_all_wanted_ones(spark):
     docs = spark.range(-50_000, 50_000).withColumn("text", F.lit("a"))
     wanted = docs.where("id % 7 = 3").select("id")
