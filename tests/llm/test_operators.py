@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfscope.llm import bpe, language, near_dedup, packing, toxicity, warc
+from shelfscope.llm import bpe, language, near_dedup, packing, suffix_dedup, toxicity, warc
 from shelfscope.llm.line_dedup import dedupe_lines
 from shelfscope.llm.pivot_search import top_products
 from shelfscope.llm.repetition import repetition_rules
@@ -192,6 +192,18 @@ def test_repeated_passages_go(docs, texts, frequent):
     assert {r["doc_id"]: (bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in found.collect()} == expected
 
 
+def test_spans_of_a_frequent_passage_are_spread(spark):
+    # Every text holds the same passage; each part of the table settles most of its own copies.
+    rows = [(k, f"{k} {PASSAGE} {k}") for k in range(160)]
+    texts = spark.createDataFrame(rows, "id long, text string").repartition(8)
+    data = np.frombuffer(PASSAGE.encode(), np.uint8)
+    grams = np.unique(suffix_dedup.find_anchors(data, np.array([0, len(data)]), 100, 20)[2]).view(np.int64).tolist()
+    listed = F.array(*map(F.lit, grams))
+    runs = suffix_dedup._sorted_runs(texts.withColumns({"grams": listed, "frequent": listed}), 1, 100, 20)
+    settled = runs.where("bucket < 0").groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).collect()
+    assert len(settled) > 1 and all(row["n"] == 1 for row in settled)
+
+
 def test_loser_tree_merges_runs_and_knows_shared_prefixes():
     runs = [sorted(bytes(RANDOM.choices(b"ab", k=RANDOM.randint(0, 6))) + b"\xff" for _ in range(n)) for n in (0, 5, 40, 1, 17)]
     common = lambda a, b: len(os.path.commonprefix([a, b]))
