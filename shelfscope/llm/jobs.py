@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm import language, toxicity, warc
 from shelfscope.llm.bpe import encode_texts
+from shelfscope.llm.filter_audit import failure_counts, lattice_edges, order_steps
 from shelfscope.llm.line_dedup import dedupe_lines
 from shelfscope.llm.near_dedup import near_duplicate_classes
 from shelfscope.llm.packing import pack_pieces, token_pieces
 from shelfscope.llm.pivot_search import top_products
 from shelfscope.llm.repetition import repetition_rules
 from shelfscope.llm.suffix_dedup import remove_repeated_passages
+from shelfscope.llm.token_files import read_token_files, with_checksum, write_token_files
 from shelfscope.sources.tables import table_path
 from shelfscope.storage import new_location
 
@@ -105,3 +107,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     model = language.fit_language(docs.where(fold(3) != 1))
     return language.identify_language(docs, model).withColumn("held_out", fold(3) == 1)
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens lie in the files written for training, with their checksum."""
+    path = new_location(spark, "tokens")
+    write_token_files(table(spark, data_dir, "documents"), path, end_id=2)
+    return with_checksum(read_token_files(spark, path)).select("doc_id", "start", F.col("n_tokens").cast("long").alias("n_tokens"), "ids_crc32")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, step by step in every order.
+
+    A: under 200 words. B: fewer than half of the words are different. C: over 2 % capital
+    letters. D: a character of code or markup. E: the text of a document with a smaller id.
+    """
+    words = F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")
+    conditions = {
+        "A": F.size(words) < 200,
+        "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+        "C": 100 * F.regexp_count("text", F.lit("[A-Z]")) > 2 * F.char_length("text"),
+        "D": F.col("text").rlike(r"[#$%&*|]"),
+    }
+    marks = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    part = F.coalesce("source", F.lit(""))
+    counts = failure_counts(table(spark, data_dir, "documents"), conditions, part, marks, table(spark, data_dir, "labels"))
+    return order_steps(lattice_edges(counts, "ABCDE", list(marks)), "ABCDE").select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
