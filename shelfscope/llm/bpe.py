@@ -5,7 +5,7 @@ adjacent pairs in a priority queue; an entry whose pair has changed meanwhile
 is stale and skipped. A word of n symbols takes O(n log n) steps.
 
 Words don't influence each other, and a corpus repeats most of its words, so a
-task merges a word once and keeps its ids. That cache has a fixed bound.
+task keeps the ids of short ones. That cache has a fixed bound.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from shelfscope.llm.text import output_schema
 
-CACHE_WORDS = 1_000_000
+CACHE_CHUNKS, CACHED_BYTES = 400_000, 48
 
 
 def tokenizer_definition(path: str | None = None) -> str:
@@ -94,21 +94,33 @@ class LibraryMerger:
 
 
 class TextEncoder(dict):
-    """Encodes texts; as a dict, it holds the ids of white-space separated chunks and of words.
+    """Encodes texts; as a dict, it holds the ids of white-space separated chunks.
 
     ASCII white space always ends a word, so a text is split there first. Chunks
     of printable ASCII and Latin-1 letters need no normalising but lower case;
     the library's normaliser and word splitter treat all others.
+
+    When ``CACHE_CHUNKS`` chunks are held, they become the older half of the cache, and
+    those that occur again return from there. Longer chunks than ``CACHED_BYTES`` are
+    worked out each time, so the cache can't grow beyond some 200 MB.
     """
 
     PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
     #: How the tokenizer splits such chunks into words, once in lower case.
     PLAIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+    #: The settings of a tokenizer for which this holds.
+    WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+    STEPS = ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
 
     def __init__(self, definition: str, merge: Callable[[str], bytes]):
         super().__init__()
+        settings = json.loads(definition)
+        steps = [*settings["normalizer"].get("normalizers", ()), *settings["pre_tokenizer"].get("pretokenizers", ())]
+        if [step["type"] for step in steps] != self.STEPS or steps[3]["pattern"] != {"Regex": self.WORDS} or settings["decoder"]:
+            raise ValueError("this encoder needs a byte-level tokenizer for lower-case words, without a decoder")
         library = Tokenizer.from_str(definition)
         self.merge, self.normalizer, self.splitter = merge, library.normalizer, library.pre_tokenizer
+        self.merge_short, self.older = functools.lru_cache(CACHE_CHUNKS // 2)(merge), {}
         self.special = {token.content: struct.pack("<I", id_) for id_, token in library.get_added_tokens_decoder().items()}
         self.special_at = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.vocabulary = {id_: symbol for symbol, id_ in library.get_vocab().items()}
@@ -118,26 +130,29 @@ class TextEncoder(dict):
     def words(self, chunk: str) -> list[str]:
         return [word for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(chunk))]
 
-    def __missing__(self, key: bytes | str) -> bytes:
-        if isinstance(key, str):
-            found = self.merge(key)
-        else:
-            chunk = key.decode()
-            if self.PLAIN.fullmatch(chunk) and "<|" not in chunk:
-                words = self.PLAIN_WORDS.findall(chunk.lower())
-                if not chunk.isascii():
-                    words = [word.translate(self.as_symbols) for word in words]
-                found = self[words[0]] if len(words) == 1 else b"".join([self[word] for word in words])
-            else:
-                parts = self.special_at.split(chunk) if self.special_at else [chunk]
-                found = b"".join([self.special.get(part) or b"".join([self[word] for word in self.words(part)]) for part in parts])
-        self[key] = found
+    def __missing__(self, chunk: bytes) -> bytes:
+        if len(chunk) > CACHED_BYTES:
+            return self._chunk_ids(chunk.decode(), self.merge)
+        found = self.older.get(chunk)
+        if found is None:
+            found = self.merge_short(chunk.decode().lower()) if chunk.isalpha() else self._chunk_ids(chunk.decode(), self.merge_short)
+        if len(self) >= CACHE_CHUNKS:
+            self.older = dict(self)
+            self.clear()
+        self[chunk] = found
         return found
 
+    def _chunk_ids(self, chunk: str, merge: Callable[[str], bytes]) -> bytes:
+        if self.PLAIN.fullmatch(chunk) and "<|" not in chunk:
+            words = self.PLAIN_WORDS.findall(chunk.lower())
+            if not chunk.isascii():
+                words = [word.translate(self.as_symbols) for word in words]
+            return merge(words[0]) if len(words) == 1 else b"".join(map(merge, words))
+        parts = self.special_at.split(chunk) if self.special_at else [chunk]
+        return b"".join([self.special.get(part) or b"".join(map(merge, self.words(part))) for part in parts])
+
     def encode(self, text: str | None) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers; null counts as empty."""
-        if len(self) > CACHE_WORDS:
-            self.clear()
         return b"".join(map(self.__getitem__, (text or "").encode().split()))
 
     def decode(self, ids: bytes) -> str:
