@@ -16,21 +16,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm import text as tx
 
 BUCKETS = 1 << 13
 DIMENSIONS = 16
-#: Texts taken for training, at most, of each language.
-SAMPLE_PER_LANGUAGE = 1000
-MAX_LANGUAGES = 400
+#: Texts taken for training: as many of each language, and at least one.
+SAMPLE = 4000
 #: Share of accepted predictions that should be right.
 ACCEPTED_RIGHT = 0.99
 UNKNOWN = "und"
@@ -74,21 +72,33 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return scores / scores.sum(1, keepdims=True)
 
 
-def train_language(texts: pa.Array, languages: np.ndarray, epochs: int = 6, batch: int = 32, rate: float = 5.0, seed: int = 1) -> LanguageModel:
-    """Fits embeddings and softmax to texts and their languages; every fifth text is kept for calibration."""
-    names, truth = np.unique(languages, return_inverse=True)
-    if not len(names):
-        raise ValueError("no text with a language to learn from")
-    bags = np.zeros((len(texts), BUCKETS), np.float32)
-    row = 0
+def subword_shares(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(buckets, share of each) of every text; at most ``BUCKETS`` of them, however long it is."""
     for data, offsets in tx.text_blocks(texts):
         buckets, edges = _subwords(data, offsets)
         for start, end in zip(edges, edges[1:]):
             counts = np.bincount(buckets[start:end], minlength=BUCKETS + 1)[:BUCKETS]
-            bags[row] = counts / max(counts.sum(), 1)
-            row += 1
+            found = np.flatnonzero(counts)
+            yield found, (counts[found] / max(counts.sum(), 1)).astype(np.float32)
+
+
+def train_language(bags: list[tuple[np.ndarray, np.ndarray]], languages: np.ndarray, epochs: int = 6, batch: int = 32, rate: float = 5.0, seed: int = 1) -> LanguageModel:
+    """Fits embeddings and softmax to ``subword_shares`` and their languages; every fifth text is kept for calibration.
+
+    Without texts to learn from, the model knows no language.
+    """
+    names, truth = np.unique(languages, return_inverse=True)
+    if not len(names):
+        return LanguageModel([], np.zeros((BUCKETS + 1, 1), np.float32), np.zeros(1, np.float32))
+
+    def dense(rows: np.ndarray) -> np.ndarray:
+        full = np.zeros((len(rows), BUCKETS), np.float32)
+        for at, row in enumerate(rows):
+            full[at, bags[row][0]] = bags[row][1]
+        return full
+
     random = np.random.default_rng(seed)
-    order = random.permutation(len(texts))
+    order = random.permutation(len(bags))
     checked, learnt = (order[::5], np.delete(order, np.s_[::5])) if len(order) >= 50 else (order, order)
     embedding = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     layer, bias = np.zeros((DIMENSIONS, len(names)), np.float32), np.zeros(len(names), np.float32)
@@ -97,17 +107,19 @@ def train_language(texts: pa.Array, languages: np.ndarray, epochs: int = 6, batc
         step = rate * (1 - epoch / epochs)
         for at in range(0, len(learnt), batch):
             rows = learnt[at:at + batch]
-            average = bags[rows] @ embedding
+            shares = dense(rows)
+            average = shares @ embedding
             error = _softmax(average @ layer + bias)
             error[np.arange(len(rows)), truth[rows]] -= 1
             error /= len(rows)
             slope = error @ layer.T
             layer -= step * average.T @ error
             bias -= 0.1 * step * error.sum(0)
-            embedding -= step * 20 * (bags[rows].T @ slope)
+            embedding -= step * 20 * (shares.T @ slope)
         random.shuffle(learnt)
     table = np.vstack((embedding @ layer, np.zeros((1, len(names)), np.float32)))
-    scores, right = bags[checked] @ table[:-1] + bias, truth[checked]
+    scores = np.array([shares @ table[buckets] for buckets, shares in map(bags.__getitem__, checked)]) + bias
+    right = truth[checked]
     loss = lambda t: -np.log(np.maximum(_softmax(scores / t)[np.arange(len(right)), right], 1e-12)).mean()
     temperature = float(min(np.geomspace(0.05, 20, 60), key=loss))
     chances = _softmax(scores / temperature)
@@ -118,16 +130,26 @@ def train_language(texts: pa.Array, languages: np.ndarray, epochs: int = 6, batc
     return LanguageModel([str(x) for x in names], table, bias, temperature, reject_below)
 
 
-def fit_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Trains on at most ``per_language`` texts of each language; rows with a null text or language are left out."""
+def fit_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE) -> LanguageModel:
+    """Trains on about ``sample`` texts, as many of each language; rows with a null text or language are left out.
+
+    All languages are learnt, from fewer texts each the more there are. Tasks turn texts
+    into subword shares, so that long ones take no more of the driver's memory.
+    """
     known = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    if not counts:
-        return train_language(pa.array([], pa.large_string()), np.array([], object))
-    pick = lambda lang: known.where(F.col("lang") == lang).select("id").orderBy(F.xxhash64("id"), "id").limit(per_language)
-    chosen = F.broadcast(reduce(DataFrame.unionByName, [pick(row["lang"]) for row in counts]))  # bounded by both limits
-    sample = known.join(chosen, "id").orderBy("id").select("text", "lang").toArrow()
-    return train_language(sample["text"].combine_chunks().cast(pa.large_string()), sample["lang"].to_numpy(zero_copy_only=False).astype(str))
+    each = max(1, sample // max(1, known.select("lang").distinct().count()))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
+    chosen = known.select("id", "lang").withColumn("place", place).where(F.col("place") <= each).select("id", "lang")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets, shares = zip(*subword_shares(batch.column(0))) if batch.num_rows else ((), ())
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(buckets, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))], names=["lang", "buckets", "shares"])
+
+    rows = known.join(F.broadcast(chosen), ["id", "lang"]).orderBy("id").select("text", "lang")  # ``sample`` rows, or one of each language
+    rows = rows.mapInArrow(run, "lang string, buckets array<int>, shares array<float>").toArrow()
+    bags = [(np.array(buckets, np.int64), np.array(shares, np.float32)) for buckets, shares in zip(*(map(lambda x: x.as_py(), rows[name]) for name in ("buckets", "shares")))]
+    return train_language(bags, rows["lang"].to_numpy(zero_copy_only=False).astype(str))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -135,20 +157,21 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
 
     ``score`` is the calibrated probability of ``lang_pred``. ``accepted`` is false
     where it is too low to rely on. Null texts and texts without a letter get
-    ``und`` with score 0 and aren't accepted.
+    ``und`` with score 0 and aren't accepted, as all do if the model knows no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # of fixed size
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = np.array([*shared.value.languages, UNKNOWN], object)
+        any_known = len(languages) > 1
         for batch in batches:
             at = 0
             lettered = pc.fill_null(pc.match_substring_regex(batch.column(1), r"\pL"), False).to_numpy(zero_copy_only=False)
             for data, offsets in tx.text_blocks(batch.column(1), 1 << 20):
                 n = len(offsets) - 1
                 chances = shared.value.probabilities(data, offsets)
-                there = lettered[at:at + n]
+                there = lettered[at:at + n] & any_known
                 score = np.where(there, chances.max(1), 0.0)
                 found = languages[np.where(there, chances.argmax(1), len(languages) - 1)]
                 accepted = there & (score >= shared.value.reject_below)

@@ -246,6 +246,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the smallest id of each near-duplicate class; all columns stay as they are."""
+    """``docs`` with only the smallest id of each near-duplicate class; all columns stay as they are.
+
+    Texts that are null or have no words all stay.
+    """
     classes = near_duplicate_classes(docs, id_col, text_col)
-    return docs.join(classes.where(F.col(id_col) == F.col("class_id")).select(id_col), id_col, "left_semi")
+    return docs.join(classes.where(F.col(id_col) == F.col("class_id")).select(id_col), id_col, "left_semi").select(docs.columns)

@@ -8,7 +8,8 @@ trained on those word labels by gradient descent. Forward-backward gives each wo
 being toxic in context; neighbouring toxic words form a span, and the most toxic
 word gives the document's score, which doesn't depend on the text's length.
 
-Chains are cut every ``CHAIN`` words, so texts of any length take bounded memory.
+Words are worked through in blocks of ``CHAIN``, many at once. What a block passes on
+to the next one and back is worked out first, so a text is one chain however long it is.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm import text as tx
@@ -26,6 +27,8 @@ from shelfscope.llm import text as tx
 CHAIN = 64
 #: Labelled documents taken for training, at most, of each label.
 SAMPLE_PER_LABEL = 800
+#: Bytes of text taken for training, at most, of each label; a single text may have an eighth of that.
+SAMPLE_BYTES = 8 << 20
 #: A form counts as toxic from so many toxic texts on, if they are this share of all texts with it.
 MIN_SUPPORT = 8
 MIN_PRECISION = 0.85
@@ -53,8 +56,8 @@ def _words(data: np.ndarray, offsets: np.ndarray):
     return starts, ends, rows, forms
 
 
-def _chains(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(chain, place in it) of each word."""
+def _blocks(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(block, place in it) of each word."""
     first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))[:len(rows)]
     order = np.arange(len(rows)) - np.repeat(first, np.diff(np.append(first, len(rows))))
     place = order % CHAIN
@@ -85,27 +88,56 @@ class Chain:
     def scores(self, n: int, found: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
         return np.bincount(found[0], self.weights[found[1]], minlength=n) + self.bias
 
-    def odds(self, scores: np.ndarray, chain: np.ndarray, place: np.ndarray):
-        """Forward and backward odds of the toxic state, chains as columns, and the word factors."""
-        factor = np.ones((CHAIN, int(chain[-1]) + 1))
-        factor[place, chain] = np.exp(np.clip(scores, -30, 30))
+    def odds(self, scores: np.ndarray, rows: np.ndarray, block: np.ndarray, place: np.ndarray):
+        """Forward and backward odds of the toxic state, blocks as columns, and the word factors."""
+        factor = np.ones((CHAIN, int(block[-1]) + 1))
+        factor[place, block] = np.exp(np.clip(scores, -30, 30))
+        there = np.zeros(factor.shape, bool)
+        there[place, block] = True
         (a, b), (c, d) = np.exp(self.moves)
         ahead, behind = np.empty_like(factor), np.ones_like(factor)
-        ahead[0] = factor[0]
+        ahead[0], behind[-1] = self._borders(factor, there, rows[place == 0])
         for t in range(1, CHAIN):
             ahead[t] = factor[t] * (b + ahead[t - 1] * d) / (a + ahead[t - 1] * c)
         for t in range(CHAIN - 2, -1, -1):
             ratio = factor[t + 1] * behind[t + 1]
-            behind[t] = (c + d * ratio) / (a + b * ratio)
+            behind[t] = np.where(there[t + 1], (c + d * ratio) / (a + b * ratio), 1.0)
         return ahead, behind, factor
 
+    def _borders(self, factor: np.ndarray, there: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Forward odds of each block's first word and backward odds of its last one; blocks of one text follow each other."""
+        forward, backward = factor[0].copy(), np.ones(len(rows))
+        first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
+        number = np.arange(len(rows)) - np.repeat(first, np.diff(np.append(first, len(rows))))
+        if not number.any():
+            return forward, backward
+        moves = np.exp(self.moves)
+        # What happens between a block's first and last word, as one 2 x 2 matrix for each block.
+        inner = np.repeat(np.eye(2)[:, :, None], len(rows), 2)
+        for t in range(1, CHAIN):
+            step = np.einsum("ijn,jk->ikn", inner, moves)
+            step[:, 1] *= factor[t]
+            inner = np.where(there[t], step / step.sum((0, 1)), inner)
+        (a, b), (c, d) = moves
+        order = np.argsort(number, kind="stable")
+        later = np.split(order, np.searchsorted(number[order], np.arange(1, number.max() + 1)))[1:]
+        for at in later:
+            (p, q), (r, s) = inner[:, :, at - 1]
+            odds = (q + forward[at - 1] * s) / (p + forward[at - 1] * r)
+            forward[at] = factor[0, at] * (b + odds * d) / (a + odds * c)
+        for at in reversed(later):
+            (p, q), (r, s) = inner[:, :, at]
+            odds = factor[0, at] * (r + s * backward[at]) / (p + q * backward[at])
+            backward[at - 1] = (c + d * odds) / (a + b * odds)
+        return forward, backward
+
     def marginals(self, forms: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The probability of each word being toxic."""
         if not len(forms):
             return np.empty(0)
-        chain, place = _chains(rows)
-        ahead, behind, _ = self.odds(self.scores(len(forms), self.find(forms)), chain, place)
-        odds = (ahead * behind)[place, chain]
+        block, place = _blocks(rows)
+        ahead, behind, _ = self.odds(self.scores(len(forms), self.find(forms)), rows, block, place)
+        odds = (ahead * behind)[place, block]
         return odds / (1 + odds)
 
 
@@ -151,8 +183,8 @@ def train_chain(texts: pa.Array, toxic: np.ndarray, clean_weight: float = 1.0, s
     model = Chain(known, np.zeros(len(known)), -5.0, np.zeros((2, 2)))
     if not len(known):
         return model
-    # All chains with a known form, and about three times as many others.
-    chain, _ = _chains(rows)
+    # All blocks with a known form, and about three times as many others; each is a chain of its own here.
+    chain, _ = _blocks(rows)
     marked = np.unique(chain[model.find(forms)[0]])
     others = np.setdiff1d(np.arange(chain[-1] + 1), marked)
     used = np.isin(chain, np.concatenate((marked, others[::max(1, len(others) // (3 * len(marked)))])))
@@ -160,14 +192,14 @@ def train_chain(texts: pa.Array, toxic: np.ndarray, clean_weight: float = 1.0, s
     matches = model.find(forms)
     labels = np.zeros(len(forms))
     labels[matches[0]] = toxic[texts_of[matches[0]]]
-    chain, place = _chains(rows)
+    chain, place = _blocks(rows)
     follows = np.flatnonzero(place[1:] > 0)
     state = labels.astype(int)
     seen = np.zeros((2, 2))
     np.add.at(seen, (state[follows], state[follows + 1]), 1)
     total_w, total_b, total_m = np.full(len(known), 1e-8), 1e-8, np.full((2, 2), 1e-8)
     for _ in range(steps):  # gradient ascent with a rate for each weight
-        ahead, behind, factor = model.odds(model.scores(len(forms), matches), chain, place)
+        ahead, behind, factor = model.odds(model.scores(len(forms), matches), rows, chain, place)
         odds = (ahead * behind)[place, chain]
         error = labels - odds / (1 + odds)
         slope = np.bincount(matches[1], error[matches[0]], minlength=len(known)) - decay * model.weights
@@ -192,16 +224,20 @@ def _distinct(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return texts.take(pa.array(kept)), kept
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id", per_label: int = SAMPLE_PER_LABEL) -> Chain:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id", per_label: int = SAMPLE_PER_LABEL, sample_bytes: int = SAMPLE_BYTES) -> Chain:
     """Trains on at most ``per_label`` texts of each label (0 and 1), those with the smallest hash of their id.
 
+    They have ``sample_bytes`` together at most, and an eighth of that each.
     Other and null labels are left out. Without any toxic text, the model finds
     none. The sample is chosen among the labels alone, so only its texts move.
     """
     rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
     pick = lambda label: rows.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_label)
     chosen = F.broadcast(pick(0).unionByName(pick(1)))  # 2 * per_label rows at most
-    sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id").orderBy("id").select("text", "label").toArrow()
+    size = F.octet_length("text")
+    so_far = F.sum(size).over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id").rowsBetween(Window.unboundedPreceding, 0))
+    sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id").where(F.coalesce(size, F.lit(0)) <= sample_bytes // 8)
+    sample = sample.withColumn("so_far", so_far).where(F.coalesce("so_far", F.lit(0)) <= sample_bytes).orderBy("id").select("text", "label").toArrow()
     toxic = sample["label"].to_numpy() == 1
     weight = rows.where("label = 0").count() / max(int((~toxic).sum()), 1)
     return train_chain(sample["text"].combine_chunks().cast(pa.large_string()), toxic, weight)

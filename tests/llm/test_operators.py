@@ -241,6 +241,23 @@ def test_toxic_words_are_learnt_and_located(spark):
     assert toxicity.drop_toxic(tests, model).count() == sum(r["predicted"] == 0 for r in found.values())
 
 
+def test_marginals_equal_all_label_sequences(monkeypatch):
+    monkeypatch.setattr(toxicity, "CHAIN", 4)
+    random_ = np.random.default_rng(4)
+    known = np.arange(1, 4, dtype=np.uint64)
+    model = toxicity.Chain(known, np.array([3.0, -1.0, 1.5]), -0.7, random_.normal(0, 1, (2, 2)))
+    rows = np.repeat(np.arange(6), (1, 4, 5, 8, 11, 3))
+    forms = np.zeros((len(rows), 2), np.uint64)
+    forms[:, 0] = random_.integers(0, 6, len(rows))
+    found = model.marginals(forms, rows)
+    for row in range(6):
+        word = np.flatnonzero(rows == row)
+        score = np.array([model.bias + (model.weights[int(x) - 1] if 1 <= x <= 3 else 0) for x in forms[word, 0]])
+        states = (np.arange(2 ** len(word))[:, None] >> np.arange(len(word))) & 1
+        weight = np.exp(states @ score + model.moves[states[:, :-1], states[:, 1:]].sum(1))
+        assert found[word] == pytest.approx(weight @ states / weight.sum())
+
+
 def test_language_of_held_out_texts(spark):
     syllables = {"aa": ["ka", "ro", "mi", "tu"], "bb": ["sch", "ung", "ein", "ber"], "cc": ["ção", "nho", "lé", "ux"]}
     say = lambda lang: " ".join("".join(RANDOM.choices(syllables[lang], k=3)) for _ in range(30))
@@ -250,6 +267,11 @@ def test_language_of_held_out_texts(spark):
     found = {r["doc_id"]: r for r in language.identify_language(tests, model).collect()}
     assert all(found[i]["lang_pred"] == lang for i, _, lang in rows[150:])
     assert all(found[i]["lang_pred"] == "und" and not found[i]["accepted"] for i in (900, 901, 902))
+    # Of two texts for each, every language is learnt; without any, every text is unknown.
+    few = language.fit_language(spark.createDataFrame(rows[:150], "doc_id long, text string, lang string"), sample=6)
+    assert few.languages == ["aa", "bb", "cc"]
+    none = language.fit_language(spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string"))
+    assert {(r["lang_pred"], r["score"], r["accepted"]) for r in language.identify_language(tests, none).collect()} == {("und", 0.0, False)}
 
 
 def test_tables_without_rows(spark, docs):
