@@ -7,6 +7,8 @@ columns of ``documents``; the last returns where each piece of text is packed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,31 +20,47 @@ from shelfscope.llm.suffix_dedup import remove_repeated_passages
 from shelfscope.llm.toxicity import drop_toxic
 
 
-def _as_before(result: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with ``n_chars`` of the new text."""
-    return result.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+def _with_new_text(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` with the texts that ``edit`` gives, and their ``n_chars``.
+
+    ``edit`` sees no other column under its own name, so none can clash with what it adds.
+    """
+    others = {f"__{k}__": name for k, name in enumerate(docs.columns) if name not in ("doc_id", "text")}
+    edited = edit(docs.select("doc_id", "text", *(F.col(f"`{name}`").alias(hidden) for hidden, name in others.items())))
+    edited = edited.select("doc_id", "text", *(F.col(hidden).alias(name) for hidden, name in others.items()))
+    if "n_chars" in docs.columns:
+        edited = edited.withColumn("n_chars", F.char_length("text").cast("long"))
+    return edited.select(*(f"`{name}`" for name in docs.columns))
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drops the documents that score 0.5 or more for toxicity; null and empty texts stay."""
     return drop_toxic(docs, jobs.toxicity_model(spark, data_dir))
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return _as_before(dedupe_lines(docs), docs)
+    """Drops long lines that three or more documents hold, but for one of them; null texts become empty."""
+    return _with_new_text(docs, dedupe_lines)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keeps one document of each group of near-duplicates; texts that are null or have no words all stay."""
     return keep_one_of_each(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """A character that a removed passage cuts in half is dropped."""
-    kept = remove_repeated_passages(docs)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return _as_before(kept.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.coalesce("text", F.lit("")))), docs)
+    """Cuts passages that an earlier document holds too; null texts become empty.
+
+    A character that a passage begins or ends within goes with it.
+    """
+    def cut(texts: DataFrame) -> DataFrame:
+        return remove_repeated_passages(texts, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
+
+    return _with_new_text(docs, cut)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes in training sequences of 2048 tokens."""
     return jobs.packed_pieces(docs)
 
 
