@@ -274,7 +274,7 @@ def score_toxicity(docs: DataFrame, model: Chain, id_col: str = "doc_id", text_c
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for data, offsets in tx.text_blocks(batch.column(1), 1 << 20):
+            for data, offsets in tx.text_blocks(batch.column(1)):
                 score, spans = _judge(shared.value, data, offsets)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(score)), pa.array(score), pa.array((score >= 0.5).astype(np.int32)), spans], names=[id_col, "score", "predicted", "spans"])
                 at += len(score)
@@ -289,7 +289,7 @@ def drop_toxic(docs: DataFrame, model: Chain, text_col: str = "text") -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [_judge(shared.value, data, offsets)[0] for data, offsets in tx.text_blocks(batch.column(place), 1 << 20)]
+            scores = [_judge(shared.value, data, offsets)[0] for data, offsets in tx.text_blocks(batch.column(place))]
             yield batch.filter(pa.array(np.concatenate([np.zeros(0), *scores]) < 0.5))
 
     return docs.mapInArrow(run, docs.schema)
