@@ -5,50 +5,37 @@ pair with an unknown key is matched against every option of every field, and
 the field of the best option becomes its key. Scores come from
 ``functions.similarity``.
 
-Scale. The catalogue has a fixed, small size; it is counted, checked against
-``MAX_CATALOGUE_OPTIONS`` and broadcast once. The requests side grows with the
-data: pairs are reduced to distinct (value, scope) lookups, spread over many
-tasks, and each task scores its values against the broadcast catalogue with
-numpy (``mapInPandas``). No value x option rows are ever materialised as
-Spark rows, and nothing about the requests passes through the driver.
+Scale. Both sides are Spark tables. The distinct (value, scope) lookups are cut into
+parts and the options of a field into blocks, and each part meets each block of its
+fields once (``cogroup``). A task scores its values with numpy, skipping options whose
+length rules out a better score, and only the best of a block goes on. So no value x
+option rows are ever made, no task holds more than one part and one block, and
+neither options nor requests pass through the driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfscope.functions.similarity import DEFAULT_METHOD, METHODS, Catalogue, score
 from shelfscope.sources.catalogue import options_explode
 from shelfscope.schema import DIMS
 from shelfscope.storage import saved
 
-MAX_CATALOGUE_OPTIONS = 2_000_000
 DEFAULT_THRESHOLD = 0.9
-
-BEST_SCHEMA = T.StructType([
-    T.StructField("value", T.StringType()),
-    T.StructField("scope", T.StringType()),
-    T.StructField("field", T.StringType()),
-    T.StructField("field_pos", T.IntegerType()),
-    T.StructField("best_option", T.StringType()),
-    T.StructField("opt_pos", T.IntegerType()),
-    T.StructField("score", T.DoubleType()),
-])
-
-
-def _catalogue_from(bc) -> Catalogue:
-    """The decoded catalogue of a broadcast; built once per task (tens of milliseconds)."""
-    return Catalogue(*bc.value)
+#: Lookups of a part and options of a block, about and at most.
+PART_VALUES, BLOCK_OPTIONS = 20_000, 50_000
+BEST_SCHEMA = "value string, scope string, field string, field_pos int, best_option string, opt_pos int, score double"
+BEST_TYPES = [pa.string(), pa.string(), pa.string(), pa.int32(), pa.string(), pa.int32(), pa.float64()]
 
 
 @dataclass
 class Matcher:
-    """Broadcast catalogue plus the matching parameters."""
+    """The option catalogue plus the matching parameters."""
 
     spark: SparkSession
     catalogue: DataFrame
@@ -56,25 +43,12 @@ class Matcher:
     threshold: float = DEFAULT_THRESHOLD
     fields: list = field(init=False)
     options: DataFrame = field(init=False)
-    n_options: int = field(init=False)
 
     def __post_init__(self):
         if self.method not in METHODS:
             raise ValueError(f"unknown similarity method {self.method!r}; use one of {METHODS}")
         self.options = options_explode(self.catalogue)
-        self.n_options = self.options.count()
-        if self.n_options > MAX_CATALOGUE_OPTIONS:
-            raise ValueError(
-                f"catalogue holds {self.n_options} options, more than the {MAX_CATALOGUE_OPTIONS} "
-                "that are broadcast for matching"
-            )
-        opts = self.options.orderBy("field_pos", "opt_pos").collect()
-        self.fields = [r["field"] for r in self.catalogue.select("field").collect()]
-        payload = (
-            [r["field_pos"] for r in opts], [r["field"] for r in opts],
-            [r["opt_pos"] for r in opts], [r["opt"] for r in opts],
-        )
-        self._bc = self.spark.sparkContext.broadcast(payload)
+        self.fields = [r["field"] for r in self.catalogue.select("field").collect()]  # names only
 
     def best_options(self, lookups: DataFrame) -> DataFrame:
         """Best option per (value, searched field) for distinct (value, scope) lookups.
@@ -82,20 +56,30 @@ class Matcher:
         scope names one field, or is null to search every field; one output
         row per (value, scope, field) with options.
         """
-        bc, method = self._bc, self.method
-        parts = max(self.spark.sparkContext.defaultParallelism * 2, 1)
-
-        def run(batches):
-            cat = _catalogue_from(bc)
-            for pdf in batches:
-                rows = []
-                for value, scope in zip(pdf["value"].tolist(), pdf["scope"].tolist()):
-                    for f, fpos, opt, opos, s in cat.best(value, method, None if scope is None else [scope]):
-                        rows.append((value, scope, f, fpos, opt, opos, s))
-                yield pd.DataFrame(rows, columns=BEST_SCHEMA.fieldNames())
-
-        spread = lookups.select("value", "scope").distinct().repartition(parts, "value")
-        return spread.mapInPandas(run, BEST_SCHEMA)
+        method = self.method
+        asked = saved(lookups.select("value", "scope").distinct(), "lookups")
+        parts = max(self.spark.sparkContext.defaultParallelism, asked.count() // PART_VALUES + 1)
+        options = saved(self.options.withColumn("block", F.floor((F.col("opt_pos") - 1) / BLOCK_OPTIONS)), "options")
+        names = F.when(F.col("scope").isNull(), F.array(*map(F.lit, self.fields)).cast("array<string>")).otherwise(F.array("scope"))
+        searched = asked.select("value", "scope", F.explode(names).alias("field"), F.pmod(F.xxhash64("value"), F.lit(parts)).alias("part"))
+        searched = searched.join(options.groupBy("field", F.col("block").alias("block")).count().drop("count"), "field")
+        copies = options.withColumn("part", F.explode(F.sequence(*(F.lit(x).cast("long") for x in (0, parts - 1)))))
+
+        def best_of_block(values: pa.Table, block: pa.Table) -> pa.Table:
+            rows = []
+            if values.num_rows and block.num_rows:
+                known = Catalogue(*(block[name].to_pylist() for name in ("field_pos", "field", "opt_pos", "opt")))
+                for value, scope in zip(values["value"].to_pylist(), values["scope"].to_pylist()):
+                    rows += [(value, scope, *found) for found in known.best(value, method)]
+            columns = zip(*rows) if rows else [()] * len(BEST_TYPES)
+            return pa.table([pa.array(column, kind) for column, kind in zip(columns, BEST_TYPES)], names=["value", "scope", "field", "field_pos", "best_option", "opt_pos", "score"])
+
+        keys = ["field", "block", "part"]
+        # A fixed number of tasks: scoring takes long for the few bytes that adaptive execution would merge tasks by.
+        sides = (side.repartition(4 * parts, *keys).groupBy(*keys) for side in (searched, copies))
+        found = next(sides).cogroup(next(sides)).applyInArrow(best_of_block, BEST_SCHEMA)
+        best = F.max_by(F.struct("field_pos", "best_option", "opt_pos", "score"), F.struct("score", -F.col("opt_pos")))
+        return found.groupBy("value", "scope", "field").agg(best.alias("best")).select("value", "scope", "field", "best.*")
 
     def known(self, key_col="key"):
         return F.col(key_col).isin(self.fields) if self.fields else F.lit(False)
@@ -105,11 +89,10 @@ def pair_scores(matcher: Matcher, pairs: DataFrame) -> DataFrame:
     """(field, value, opt, score) for every distinct known-field value and each option of it.
 
     An equi-join of the distinct (field, value) pairs with the catalogue
-    options (broadcast: the catalogue size is checked), scored by native
-    expressions or the Arrow-batched Jaro-Winkler UDF.
+    options, scored by native expressions or the Arrow-batched Jaro-Winkler UDF.
     """
     values = pairs.where(matcher.known()).select(F.col("key").alias("field"), "value").distinct()
-    cand = values.join(F.broadcast(matcher.options.select("field", "opt")), "field")
+    cand = values.join(matcher.options.select("field", "opt"), "field")
     return cand.select("field", "value", "opt", score(matcher.method, F.col("value"), F.col("opt")).alias("score"))
 
 

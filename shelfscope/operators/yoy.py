@@ -12,8 +12,8 @@ outer join of the two sides.
 
 Plans. Dimension and week predicates are applied to both inputs before any
 join or grouping (Catalyst cannot push a predicate on coalesced keys below a
-full outer join). When the table has a ``Year`` partition column the week
-bounds are also written as Year bounds, so the scan prunes partitions.
+full outer join). They name the ``Year`` and ``Week`` partition columns as well,
+so the scan of a saved table opens the weeks asked about and no others.
 Totals need no join at all: per key, a T line counts once per L partner
 (once if none), so one grouping on the key with conditional sums gives the
 same numbers as summing the joined rows.
@@ -48,22 +48,20 @@ def dimension_filter(df: DataFrame, filters: Mapping[str, str] | None) -> Column
     return cond
 
 
-def _year_bounds(df: DataFrame, lo: int, hi: int) -> Column:
-    """Partition-pruning bounds on Year implied by lo <= W <= hi (W >= 0)."""
-    if "Year" not in df.columns or lo < 0:
-        return F.lit(True)
-    return F.col("Year").between(lo // 100, hi // 100)
+def _in_weeks(df: DataFrame, lo: int, hi: int) -> Column:
+    """lo <= W <= hi, said of the partition columns too where the table has them, so that a scan opens those weeks only."""
+    inside = F.col("Fiscal_Week").between(lo, hi)
+    if {"Year", "Week"} <= set(df.columns):
+        inside = inside & (F.col("Year") * 100 + F.col("Week")).between(lo, hi)
+    return inside
 
 
 def this_year_lines(df: DataFrame, start: int, end: int, filters=None) -> DataFrame:
-    w = F.col("Fiscal_Week")
-    return df.where(dimension_filter(df, filters) & w.between(start, end) & _year_bounds(df, start, end))
+    return df.where(dimension_filter(df, filters) & _in_weeks(df, start, end))
 
 
 def last_year_lines(df: DataFrame, start: int, end: int, filters=None) -> DataFrame:
-    w = F.col("Fiscal_Week")
-    lo, hi = start - 100, end - 100
-    return df.where(dimension_filter(df, filters) & w.between(lo, hi) & _year_bounds(df, lo, hi))
+    return df.where(dimension_filter(df, filters) & _in_weeks(df, start - 100, end - 100))
 
 
 def yoy_compare(df: DataFrame, start: int = DEFAULT_START, end: int = DEFAULT_END,
@@ -95,44 +93,37 @@ def _keyed(cols) -> Column:
     return cond
 
 
-def side_groups(lines: DataFrame, start: int | None = None, end: int | None = None,
-                dims=None) -> DataFrame:
-    """Per pairing key (dims, k): count and sales of the T part and of the L part.
+def side_groups(lines: DataFrame, in_this: Column, in_last: Column, sums=None) -> DataFrame:
+    """Per pairing key (dimensions and week k): lines and sales of the this-year part T and the last-year part L.
 
-    Each line is emitted once as a T candidate with k = W and once as an L
-    candidate with k = W + 100 (or only the sides whose range it falls in,
-    when a range is given), so one line can sit on both sides of a range
-    longer than a year. The grouping runs partial aggregation before the
-    shuffle; its key includes the week and all dimensions, so no single
+    A line is emitted as a T candidate with k = W where ``in_this`` holds, and as
+    an L candidate with k = W + 100 where ``in_last`` does; it can be on both
+    sides of a range longer than a year. The grouping runs partial aggregation before
+    the shuffle; its key includes the week and all dimensions, so no single
     store or week makes a hot partition.
+
+    ``sums`` maps names to the measures added up per side, as ``<name>T`` and
+    ``<name>L``; by default the sales, as s.
     """
-    dims = list(dims or DIMS)
     w = F.col("Fiscal_Week")
-    s = F.col("Sales_Excl_Tax")
-    if start is None:
-        in_t, in_l = F.lit(True), week_next_year(w).isNotNull()
-    else:
-        in_t, in_l = w.between(start, end), w.between(start - 100, end - 100)
+    sums = sums or {"s": F.col("Sales_Excl_Tax")}
+    measures = [value.alias(name) for name, value in sums.items()]
     sides = F.filter(
         F.array(
-            F.when(in_t, F.struct(F.lit(True).alias("t"), w.alias("k"), s.alias("s"))),
-            F.when(in_l, F.struct(F.lit(False).alias("t"), week_next_year(w).alias("k"), s.alias("s"))),
+            F.when(in_this, F.struct(F.lit(True).alias("t"), w.alias("k"), *measures)),
+            F.when(in_last & week_next_year(w).isNotNull(), F.struct(F.lit(False).alias("t"), week_next_year(w).alias("k"), *measures)),
         ),
         lambda x: x.isNotNull(),
     )
-    exploded = lines.select(*dims, F.explode(sides).alias("_e")).select(*dims, "_e.*")
-    return exploded.groupBy(*dims, "k").agg(
-        F.count_if(F.col("t")).alias("nT"),
-        F.sum(F.when(F.col("t"), F.col("s"))).alias("sT"),
-        F.count_if(~F.col("t")).alias("nL"),
-        F.sum(F.when(~F.col("t"), F.col("s"))).alias("sL"),
-    )
+    exploded = lines.select(*DIMS, F.explode(sides).alias("_e")).select(*DIMS, "_e.*")
+    counts = [F.count_if(F.col("t")).alias("nT"), F.count_if(~F.col("t")).alias("nL")]
+    return exploded.groupBy(*DIMS, "k").agg(*counts, *(
+        F.sum(F.when(side, F.col(name))).alias(name + mark) for name in sums for mark, side in (("T", F.col("t")), ("L", ~F.col("t")))))
 
 
-def with_contributions(groups: DataFrame, dims=None) -> DataFrame:
+def with_contributions(groups: DataFrame) -> DataFrame:
     """Add cT, cL (sales as the paired rows sum them) and pairs (matched rows)."""
-    dims = list(dims or DIMS)
-    keyed = _keyed(dims + ["k"])
+    keyed = _keyed(DIMS + ["k"])
     return groups.select(
         "*",
         (F.col("sT") * F.when(keyed, F.greatest(F.col("nL"), F.lit(1))).otherwise(1)).alias("cT"),
@@ -143,12 +134,8 @@ def with_contributions(groups: DataFrame, dims=None) -> DataFrame:
 
 
 def _range_groups(df, start, end, filters):
-    lines = df.where(
-        dimension_filter(df, filters)
-        & (F.col("Fiscal_Week").between(start, end) | F.col("Fiscal_Week").between(start - 100, end - 100))
-        & (_year_bounds(df, start, end) | _year_bounds(df, start - 100, end - 100))
-    )
-    return with_contributions(side_groups(lines, start, end))
+    this, last = _in_weeks(df, start, end), _in_weeks(df, start - 100, end - 100)
+    return with_contributions(side_groups(df.where(dimension_filter(df, filters) & (this | last)), this, last))
 
 
 def yoy_totals(df: DataFrame, start: int = DEFAULT_START, end: int = DEFAULT_END,
@@ -274,10 +261,8 @@ def yoy_unaligned(df: DataFrame, start: int = DEFAULT_START, end: int = DEFAULT_
 
 
 def _unpaired_sides(df: DataFrame, start: int, end: int, extra=()) -> DataFrame:
-    w = F.col("Fiscal_Week")
-    in_t, in_l = w.between(start, end), w.between(start - 100, end - 100)
-    lines = df.where((in_t | in_l) & (_year_bounds(df, start, end) | _year_bounds(df, start - 100, end - 100)))
-    return lines.select(
+    in_t, in_l = _in_weeks(df, start, end), _in_weeks(df, start - 100, end - 100)
+    return df.where(in_t | in_l).select(
         *extra,
         F.when(in_t, F.col("Sales_Excl_Tax")).alias("_t"),
         F.when(in_l, F.col("Sales_Excl_Tax")).alias("_l"),

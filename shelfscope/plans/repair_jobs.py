@@ -95,7 +95,7 @@ def unknown_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_service_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good the outputs of each model version are, every request counted once."""
-    current = current_outputs(spark, data_dir)
+    current = O.latest_output_per_request(filter_outputs(spark, data_dir), "model_version")
     found = saved(O.parsed_outputs(current), "parsed_outputs")
     return R.service_quality(matcher(spark, data_dir), current.select("request_id", "model_version"), O.filter_pairs(found))
 
@@ -126,11 +126,11 @@ def answer_question_log(spark: SparkSession, data_dir: str) -> DataFrame:
     Repaired requests, unusable outputs and answers are stored, each in place of the last ones.
     """
     from shelfscope.operators.questions import answer_log
-    from shelfscope.plans.storage_jobs import clean_and_save
+    from shelfscope.plans.storage_jobs import clean_and_save_sales
     from shelfscope.sources.tables import yoy_questions
 
     resolved = resolve_requests(spark, data_dir)
-    answers = answer_log(clean_and_save(spark, data_dir), yoy_questions(spark, data_dir), resolved)
+    answers = answer_log(clean_and_save_sales(spark, data_dir), yoy_questions(spark, data_dir), resolved)
     return spark.read.schema(answers.schema).parquet(write_version(answers, table_location(spark, "question_log_answers")))
 
 

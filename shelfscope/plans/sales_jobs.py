@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators import clean, dedupe, fiscal, profile
+from shelfscope.operators import clean, dedupe, fiscal, hierarchy, profile
 from shelfscope.sources.tables import sales_raw
 from shelfscope.plans.sql_rules import KEY_LIST, num as _num, week as _week, year as _year
 
@@ -59,6 +59,11 @@ def dedupe_exact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.dedupe_exact_rows(sales_raw(spark, data_dir))
 
 
+def fill_missing_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lines with missing dimensions filled, so that questions filtered on them count every line."""
+    return hierarchy.fill_missing_dimensions(sales_raw(spark, data_dir))
+
+
 def extract_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.extract_units(sales_raw(spark, data_dir))
 

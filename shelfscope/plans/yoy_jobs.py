@@ -7,8 +7,6 @@ prune partitions; here the cleaning runs inside the same plan.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators import questions as Q
@@ -19,8 +17,6 @@ from shelfscope.plans import sql_rules as _S
 from shelfscope.sources.versioned import write_version
 from shelfscope.storage import table_location
 
-log = logging.getLogger(__name__)
-
 STATE_QUESTION = dict(start=202301, end=202325, filters={"State": "State_3"})
 SUBCATEGORY_QUESTION = dict(start=202334, end=202336, filters={"Sub_Category_Name": "Sub_Category_Name_448"})
 MULTI_DIM_QUESTION = dict(start=202303, end=202303, filters={
@@ -35,8 +31,8 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yoy_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row-level comparison; its two totals are logged."""
-    log.info("sales this year and last year: %s", yoy_totals(spark, data_dir).first())
+    """Row-level comparison; prints its two totals."""
+    print("sales this year and last year:", *yoy_totals(spark, data_dir).drop("matched").first())
     return yoy.yoy_compare(cleaned(spark, data_dir), **DEFAULT_QUESTION)
 
 
@@ -47,8 +43,8 @@ def yoy_compare_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yoy_latest_year_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row-level comparison of the latest year with the one before; its two totals are logged."""
-    log.info("latest year against the year before: %s", yoy_latest_year(spark, data_dir).first())
+    """Row-level comparison of the latest year with the one before; prints its two totals."""
+    print("latest year and the year before, with their sales:", *yoy_latest_year(spark, data_dir).first())
     return yoy.yoy_latest_year_rows(cleaned(spark, data_dir))
 
 

@@ -9,6 +9,7 @@ Arrow-batched pandas UDF applied once per request.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,16 +26,15 @@ FENCE_OPEN = "```json"
 FENCE_CLOSE = "```"
 
 
-def latest_output_per_request(outputs: DataFrame) -> DataFrame:
+def latest_output_per_request(outputs: DataFrame, *ties: str) -> DataFrame:
     """Each request_id's current output: latest received_at (null earliest), then larger text.
 
-    A max over a struct ordered (received_at, output, ...) picks it in one
-    aggregation with partial aggregation before the shuffle; exact repeats
-    collapse on the way.
+    Rows that still tie go by ``ties``, by default asked_at, model_version and
+    question. A max over a struct picks the row in one aggregation with partial
+    aggregation before the shuffle; exact repeats collapse on the way.
     """
-    order = F.struct(
-        F.col("received_at"), F.col("output"), F.col("asked_at"), F.col("model_version"), F.col("question")
-    )
+    ties = dict.fromkeys((*ties, "asked_at", "model_version", "question"))
+    order = F.struct("received_at", "output", *ties)
     best = outputs.groupBy("request_id").agg(F.max(order).alias("_b"))
     return best.select(
         "request_id",
@@ -54,6 +54,38 @@ def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
+#: A string, another scalar, or a mark of JSON, after white space.
+_TOKEN = re.compile(r'[ \t\n\r]*(?:("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+")|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)|([\[\]{}:,]))')
+
+
+def is_json(text: str) -> bool:
+    """Whether ``text`` is valid JSON, however deeply it nests."""
+    text, at, opened, want = text.rstrip(" \t\n\r"), 0, [], "value"
+    while at < len(text):
+        found = _TOKEN.match(text, at)
+        if not found:
+            return False
+        string, scalar, mark = found.groups()
+        at = found.end()
+        if want in ("value", "value or end") and (string or scalar):
+            want = "comma"
+        elif want in ("value", "value or end") and mark in ("[", "{"):
+            opened.append(mark)
+            want = "value or end" if mark == "[" else "name or end"
+        elif mark and opened and mark == {"[": "]", "{": "}"}[opened[-1]] and want in ("value or end", "name or end", "comma"):
+            opened.pop()
+            want = "comma"
+        elif want in ("name", "name or end") and string:
+            want = "colon"
+        elif want == "colon" and mark == ":":
+            want = "value"
+        elif want == "comma" and opened and mark == ",":
+            want = "value" if opened[-1] == "[" else "name"
+        else:
+            return False
+    return want == "comma" and not opened
+
+
 def parse_output_text(text):
     """(reason, keys, values) for one output; reason is None when it is usable."""
     if text is None:
@@ -62,9 +94,12 @@ def parse_output_text(text):
     if t.startswith(FENCE_OPEN) and t.endswith(FENCE_CLOSE) and len(t) >= len(FENCE_OPEN) + len(FENCE_CLOSE):
         t = t[len(FENCE_OPEN):len(t) - len(FENCE_CLOSE)].strip()
     try:
-        obj = json.loads(t, object_pairs_hook=_Members, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+        obj = json.loads(t, object_pairs_hook=_Members, parse_constant=_reject_constant, parse_int=lambda digits: 0)
+    except ValueError:
         return ("not_json", None, None)
+    except RecursionError:  # something nests too deeply for the parser, so not all values are strings
+        reason = "not_json" if not is_json(t) else "non_string_value" if t.startswith("{") else "not_object"
+        return (reason, None, None)
     if not isinstance(obj, _Members):
         return ("not_object", None, None)
     if any(not isinstance(v, str) for _, v in obj):

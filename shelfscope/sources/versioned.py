@@ -3,27 +3,16 @@
 A job that "replaces" a table writes a complete new version next to the old
 ones and readers take the newest. Nothing is deleted or overwritten in place,
 so a failed or concurrent write never damages the version readers are using.
-
-A partitioned table can also take *layers*: versions that hold only some of
-its partitions, each a complete replacement of that partition. The current
-table is, for every partition, the copy in the newest layer or full version
-that has it; layers older than the newest full version are ignored. A
-refresh of a few weeks therefore writes those weeks only, and a periodic full
-rewrite resets the stack.
 """
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 PREFIX = "v-"
-LAYER_MARK = "-layer"
-_TAG = re.compile(r"[A-Za-z0-9_]+")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -32,13 +21,9 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def version_name(suffix: str = "") -> str:
-    return f"{PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}{suffix}"
-
-
-def write_version(df: DataFrame, base: str, partition_by=None, fmt: str = "parquet", suffix: str = "") -> str:
+def write_version(df: DataFrame, base: str, partition_by=None, fmt: str = "parquet") -> str:
     """Write ``df`` as a new version under ``base`` and return its path."""
-    path = f"{base.rstrip('/')}/{version_name(suffix)}"
+    path = f"{base.rstrip('/')}/{PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -73,68 +58,3 @@ def read_latest(spark: SparkSession, base: str, schema=None, fmt: str = "parquet
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
-
-
-def layer_suffix(tag: str | None) -> str:
-    if tag is None:
-        return LAYER_MARK
-    if not _TAG.fullmatch(tag):
-        raise ValueError(f"layer tag {tag!r} must be letters, digits or underscores")
-    return f"{LAYER_MARK}-{tag}"
-
-
-def is_layer(path: str) -> bool:
-    return LAYER_MARK in path.rsplit("/", 1)[-1]
-
-
-def has_layer(spark: SparkSession, base: str, tag: str) -> bool:
-    """Whether a complete layer written with ``tag`` exists under ``base``."""
-    end = layer_suffix(tag)
-    return any(v.endswith(end) for v in versions(spark, base))
-
-
-def write_layer(df: DataFrame, base: str, partition_by, tag: str | None = None) -> str:
-    """Write ``df`` as a layer: it replaces exactly the partitions it holds."""
-    return write_version(df, base, partition_by, suffix=layer_suffix(tag))
-
-
-def current_partitions(spark: SparkSession, base: str, depth: int) -> dict[str, str]:
-    """Partition folder (``Year=2023/Week=5``) -> version folder holding its current copy.
-
-    One glob per live version over ``depth`` partition levels; the listing
-    grows with versions x partitions, not with rows.
-    """
-    found = versions(spark, base)
-    full = [i for i, v in enumerate(found) if not is_layer(v)]
-    live = found[full[-1]:] if full else found
-    jvm = spark.sparkContext._jvm
-    out: dict[str, str] = {}
-    for version in live:
-        root, fs = _fs(spark, version)
-        pattern = jvm.org.apache.hadoop.fs.Path(version + "/*" * depth)
-        for status in fs.globStatus(pattern) or []:
-            if not status.isDirectory():
-                continue
-            parts = status.getPath().toUri().getPath().rstrip("/").split("/")[-depth:]
-            if all("=" in p and not p.startswith(("_", ".")) for p in parts):
-                out["/".join(parts)] = version
-    return out
-
-
-def read_current(spark: SparkSession, base: str, schema, depth: int) -> DataFrame:
-    """The current table under ``base``: each partition from its newest copy.
-
-    Each version is read with its own partition paths, so the scan lists just
-    the current partitions and keeps the partition columns for pruning.
-    """
-    current = current_partitions(spark, base, depth)
-    by_version: dict[str, list[str]] = {}
-    for key, version in sorted(current.items()):
-        by_version.setdefault(version, []).append(f"{version}/{key}")
-    reads = [
-        spark.read.schema(schema).option("basePath", version).parquet(*paths)
-        for version, paths in sorted(by_version.items())
-    ]
-    if not reads:
-        return spark.createDataFrame([], schema)
-    return reduce(DataFrame.unionByName, reads)

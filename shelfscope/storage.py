@@ -3,6 +3,9 @@
 Written tables and streaming checkpoints go under ``spark.checkpoint.dir``,
 which on a cluster names storage every executor can reach. Only in local mode
 is a fresh local folder taken when the setting is absent.
+
+What a run writes for its own use lies in one folder, which ``release_run`` deletes
+when the run's results are no longer needed. Tables that outlive a run lie in ``tables``.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: The folder that this process made for each Spark application's own use.
+_run_folders: dict[str, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -47,5 +52,14 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 
 
 def new_location(spark: SparkSession, label: str) -> str:
-    """A folder name under the shared folder that no earlier run used."""
-    return os.path.join(shared_dir(spark), "shelfscope", f"{label}-{uuid.uuid4().hex}")
+    """A folder name for this run's own use that no earlier one had."""
+    run = _run_folders.setdefault(spark.sparkContext.applicationId, os.path.join(shared_dir(spark), "shelfscope", f"run-{uuid.uuid4().hex}"))
+    return os.path.join(run, f"{label}-{uuid.uuid4().hex}")
+
+
+def release_run(spark: SparkSession) -> None:
+    """Deletes everything that this run wrote for its own use; DataFrames that read it can't be used any more."""
+    run = _run_folders.pop(spark.sparkContext.applicationId, None)
+    if run is not None:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(run)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -5,8 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.operators import yoy
-from shelfscope.plans import repair_jobs, yoy_jobs
+from helpers import sales_rows
+from shelfscope.operators import questions, yoy
+from shelfscope.operators.clean import clean_sales
+from shelfscope.plans import repair_jobs, storage_jobs, yoy_jobs
 
 
 @pytest.fixture(scope="module")
@@ -38,3 +40,23 @@ def test_log_is_answered_with_repaired_filters(spark, smallest):
         elif row["status"] == "ok":
             assert totals == pytest.approx(tuple(repaired[key][2:]))
         assert (row["filters"] is None) == (row["status"] != "ok")
+
+
+def test_ranges_of_any_length(spark):
+    line = {name: "a" for name in yoy.DIMS}
+    weeks = [("2147483600", 1.1), ("202301", 0.1), ("202301", 0.2), ("202201", 5.0), ("-5", 7.0), ("x", float("inf"))]
+    clean = clean_sales(sales_rows(spark, [{**line, "Fiscal_Week": week, "Units_Sold": "1", "Sales_Excl_Tax": sales} for week, sales in weeks]))
+    state = [("State", "a")]
+    asked = [(1, 202301, 2147483601, []), (2, 1, 2147483601, state), (3, 202301, 202301, state), (4, 202302, 202301, []), (5, -7, -5, []), (6, 0, 0, []), (7, 5, 9, state), (8, 1, 202301, [("State", "b")])]
+    asked = spark.createDataFrame(asked, "question_id long, start int, end int, entries array<struct<dim:string,value:string>>")
+    found = {row[0]: tuple(row)[1:] for row in questions.answer_questions(clean, asked).collect()}
+    # The one line of 202201 counts once for each of the two lines a year later.
+    assert found == {1: (1.4, 10.3), 2: (6.4, float("inf")), 3: (0.3, 10.0), 4: (0.0, 0.0), 5: (7.0, 0.0), 6: (float("inf"), 0.0), 7: (0.0, 0.0), 8: (0.0, 0.0)}
+
+
+def test_questions_open_only_their_weeks_of_a_saved_table(spark, smallest):
+    clean = storage_jobs.clean_and_save_sales(spark, smallest)
+    asked = spark.createDataFrame([(1, 202301, 202302, [])], "question_id long, start int, end int, entries array<struct<dim:string,value:string>>")
+    groups = questions.asked_groups(clean, asked)
+    assert "dynamicpruning" in groups._jdf.queryExecution().toString()
+    assert {row["k"] for row in groups.select("k").distinct().collect()} == {202301, 202302}

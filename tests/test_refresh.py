@@ -1,15 +1,16 @@
-"""Refresh of a saved cleaned table by week partitions."""
+"""The saved sales table: what it holds, what later deliveries change, and what a question reads of it."""
 
+import os
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows_of, sales_rows
+from shelfscope.operators import periods, yoy
 from shelfscope.operators.clean import clean_sales
 from shelfscope.plans import storage_jobs as J
-from shelfscope.schema import SALES_CLEAN_SCHEMA
-from shelfscope.sources.versioned import current_partitions, versions
-from shelfscope.storage import new_location
-
-COLS = SALES_CLEAN_SCHEMA.fieldNames()
+from shelfscope.storage import new_location, release_run, saved
 
 
 def _line(week, units, sales, store="Store_1"):
@@ -17,79 +18,79 @@ def _line(week, units, sales, store="Store_1"):
 
 
 FIRST = [
-    _line("202301", "4", 10.0),
-    _line("202301", "Na", 3.0),
-    _line("202302", "6", 12.5),
-    _line("202302", "6", 12.5),
-    _line("FW?", "2", 1.0),
-    _line("202252", "-1", -4.0, store=None),
-]
-DELIVERY = [
-    _line("202302", "n/a", 7.0, store="Store_2"),
-    _line("202310", "8", 20.0),
-    _line("202310", "Units_3", 5.0),
-    _line("", "1", 2.0),
+    _line("202301", "4", 10.0), _line("202301", "Na", 3.0), _line("202302", "6", 12.5), _line("202302", "6", 12.5),
+    _line("FW?", "2", 1.0), _line("202252", "-1", -4.0, store=None), _line("-205", "NaN", 1.0),
 ]
-
-
-def _files_by_week(df):
-    rows = df.select("Year", "Week", F.input_file_name().alias("f")).distinct().collect()
-    return {(r["Year"], r["Week"]): r["f"] for r in rows}
-
-
-def test_refresh_rewrites_only_touched_weeks(spark):
-    base = new_location(spark, "refresh_test")
-    first, delivery = sales_rows(spark, FIRST), sales_rows(spark, DELIVERY)
-    full = J.load_clean_table(spark, first, base)
-    layer = J.refresh_clean_weeks(spark, base, delivery, tag="d1")
-    assert layer is not None and layer.endswith("-layer-d1")
-
-    # The layer holds the delivery's weeks (the invalid week, code 0, included), nothing else.
-    parts = current_partitions(spark, base, 2)
-    in_layer = {k for k, v in parts.items() if v == layer}
-    assert in_layer == {
-        "Year=2023/Week=2",
-        "Year=2023/Week=10",
-        "Year=0/Week=0",
-    }
-    assert {k for k, v in parts.items() if v == full} == {"Year=2023/Week=1", "Year=2022/Week=52"}
-    assert "Year=0/Week=0" in parts
-
-    # Brute force: clean every line with the first load's median.
-    median = first.select(F.median(F.expr("try_cast(Units_Sold AS double)"))).first()[0]
-    want = clean_sales(first.unionByName(delivery), median=F.lit(median))
-    got = J.latest_clean_table(spark, base)
-    assert rows_of(got.select(*COLS).collect()) == rows_of(want.select(*COLS).collect())
-    assert got.count() == len(FIRST) + len(DELIVERY)
-
-    files = _files_by_week(got)
-    assert full in files[(2023, 1)]
-    assert layer in files[(2023, 2)]
-
-
-def test_refresh_is_applied_once_per_tag(spark):
-    base = new_location(spark, "refresh_test")
-    J.load_clean_table(spark, sales_rows(spark, FIRST), base)
-    delivery = sales_rows(spark, DELIVERY)
-    assert J.refresh_clean_weeks(spark, base, delivery, tag="d1") is not None
-    assert J.refresh_clean_weeks(spark, base, delivery, tag="d1") is None
-    assert J.latest_clean_table(spark, base).count() == len(FIRST) + len(DELIVERY)
-    assert len(versions(spark, base)) == 2
-
-
-def test_full_version_supersedes_layers(spark):
-    base = new_location(spark, "refresh_test")
-    J.load_clean_table(spark, sales_rows(spark, FIRST), base)
-    J.refresh_clean_weeks(spark, base, sales_rows(spark, DELIVERY))
-    only_new = sales_rows(spark, [_line("202401", "5", 9.0)])
-    J.save_clean_table(clean_sales(only_new), base)
-    got = J.latest_clean_table(spark, base).select("Year", "Week").collect()
-    assert [(r["Year"], r["Week"]) for r in got] == [(2024, 1)]
-
-
-def test_empty_delivery_writes_nothing(spark):
-    base = new_location(spark, "refresh_test")
-    first = sales_rows(spark, FIRST)
-    J.load_clean_table(spark, first, base)
-    assert J.refresh_clean_weeks(spark, base, first.limit(0)) is None
-    assert len(versions(spark, base)) == 1
+DELIVERY = [_line("202302", "n/a", 7.0, store="Store_2"), _line("202310", "8", 20.0), _line("202310", "Units_3", 5.0), _line("", "1", 2.0)]
+
+
+def _files(table):
+    return {(r["Year"], r["Week"]): r["f"] for r in table.read().select("Year", "Week", F.input_file_name().alias("f")).distinct().collect()}
+
+
+def test_a_delivery_replaces_only_its_weeks(spark):
+    table = J.SalesTable(spark, sales_rows(spark, FIRST), new_location(spark, "sales"))
+    assert table.gate == {"raw": {"lines": 7, "non_positive": 1, "invalid": 2}, "clean": {"lines": 7, "non_positive": 1, "invalid": 1}}
+    before = _files(table)
+    for _ in range(2):  # the second time changes nothing
+        table.deliver("late", sales_rows(spark, DELIVERY))
+    after = _files(table)
+    assert {week for week in after if after[week] != before.get(week)} == {(2023, 2), (2023, 10), (0, 0)}
+    assert after.keys() == before.keys() | {(2023, 10)}
+    want = clean_sales(sales_rows(spark, FIRST + DELIVERY), median=F.lit(4.0))
+    assert rows_of(table.read().select(want.columns).collect()) == rows_of(want.collect())
+    # The profiles know all lines by now, as if they had come together.
+    found = periods.profile_periods(table.week_profiles())
+    assert rows_of(found.collect()) == rows_of(periods.profile_periods(periods.week_profiles(sales_rows(spark, FIRST + DELIVERY))).collect())
+
+
+def test_a_delivery_without_lines_changes_nothing(spark):
+    table = J.SalesTable(spark, sales_rows(spark, FIRST), new_location(spark, "sales"))
+    before = _files(table)
+    table.deliver("none", sales_rows(spark, []))
+    assert _files(table) == before
+
+
+def test_periods_by_hand(spark):
+    found = {(r["level"], r["period"]): tuple(r)[2:] for r in periods.profile_periods(periods.week_profiles(sales_rows(spark, FIRST))).collect()}
+    assert found[("week", 202301)] == (2, 1, 0, 4.0, 1)
+    assert found[("week", 0)] == (1, 0, 0, 2.0, 1)
+    assert found[("week", -205)] == (1, 1, 0, None, 1)
+    assert found[("year", 2023)] == (4, 1, 0, 6.0, 1)
+    assert found[("year", 2022)] == (1, 0, 1, -1.0, 0)
+    assert found[("all", 0)] == (7, 2, 1, 4.0, 1)
+    assert len(found) == 5 + 4 + 1
+
+
+def test_sketched_medians_are_near_the_middle(spark, sf001):
+    rows = J.profile_periods(spark, sf001).where("level = 'all'").first()
+    x = F.expr("try_cast(Units_Sold AS double)")
+    units = J.sales_raw(spark, sf001).select(x.alias("x")).where("x IS NOT NULL AND NOT isnan(x)")
+    n = units.count()
+    assert units.where(F.col("x") < rows["median_units"]).count() <= 0.51 * n + 1
+    assert units.where(F.col("x") <= rows["median_units"]).count() >= 0.49 * n - 1
+    stores = J.sales_raw(spark, sf001).select("Store").where("Store IS NOT NULL").distinct().count()
+    assert rows["stores"] == pytest.approx(stores, rel=0.05)
+
+
+def test_a_question_reads_its_weeks_of_the_saved_table(spark, data_root, capsys):
+    data_dir = os.path.join(data_root, "sf0.001")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    rows = J.yoy_from_saved_table(spark, data_dir)
+    clean = clean_sales(J.sales_raw(spark, data_dir))
+    columns = [c for c in rows.columns if not c.startswith("Units")]
+    assert rows_of(rows.select(columns).collect()) == rows_of(yoy.yoy_compare(clean, **J.SAVED_QUESTION).select(columns).collect())
+    totals = yoy.yoy_totals(clean, **J.SAVED_QUESTION).first()
+    printed = [float(x) for x in re.findall(r"[-\d.]+(?:e\+\d+)?", capsys.readouterr().out.splitlines()[-1])]
+    assert printed == pytest.approx([totals["Sales_This_Year"], totals["Sales_Last_Year"]])
+    filters = re.findall(r"PartitionFilters: \[(.*?)\], Pushed", rows._jdf.queryExecution().toString(), re.S)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert any("202201" in x and "202225" in x for x in filters) and any("202101" in x and "202125" in x for x in filters)
+
+
+def test_released_runs_leave_nothing(spark):
+    path = saved(spark.range(3), "numbers").inputFiles()[0].removeprefix("file:")
+    assert os.path.exists(path)
+    release_run(spark)
+    assert not os.path.exists(os.path.dirname(os.path.dirname(path)))
+    assert saved(spark.range(3), "numbers").count() == 3
