@@ -202,6 +202,10 @@ def _gram_list(x: str, n: int) -> list[str]:
     return [x[i:i + n] for i in range(len(x) - n + 1)]
 
 
+#: Scores that differ by less are equal but for rounding errors.
+TIE = 1e-9
+
+
 class Catalogue:
     """Options of every field, encoded once, scored against one value at a time.
 
@@ -338,17 +342,17 @@ class Catalogue:
         buckets = sorted(self._buckets(f).items(), key=lambda kv: -self._jaro_bound(la, kv[0]))
         best_s, best_pos, best_row = -1.0, None, None
         for lb, (rows, codes) in buckets:
-            if self._jaro_bound(la, lb) + 1e-12 < best_s:
+            if self._jaro_bound(la, lb) + TIE < best_s:
                 break
             sc = jaro_winkler_fixed(a, codes)
             top = sc.max()
-            if top < best_s:
+            if top < best_s - TIE:
                 continue
-            cand = rows[sc == top]
-            pos = self.opt_pos[cand]
-            k = int(np.argmin(pos))
-            if top > best_s or pos[k] < best_pos:
-                best_s, best_pos, best_row = float(top), int(pos[k]), int(cand[k])
+            ties = np.flatnonzero(sc >= top - TIE)
+            k = ties[np.argmin(self.opt_pos[rows[ties]])]
+            pos = int(self.opt_pos[rows[k]])
+            if top > best_s + TIE or pos < best_pos:
+                best_s, best_pos, best_row = float(sc[k]), pos, int(rows[k])
         return best_row, best_s
 
     def best(self, value: str | None, method: str, fields=None):
@@ -366,6 +370,7 @@ class Catalogue:
                 row, sc = self._best_jaro_winkler(value, f)
             else:
                 s = self.scores(value, method, lo, hi)
-                row, sc = lo + int(np.argmax(s)), float(s.max())
+                first = int(np.argmax(s >= s.max() - TIE))
+                row, sc = lo + first, float(s[first])
             out.append((f, pos, self.opt[row], int(self.opt_pos[row]), sc))
         return out

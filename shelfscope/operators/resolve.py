@@ -16,6 +16,7 @@ neither options nor requests pass through the driver.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ DEFAULT_THRESHOLD = 0.9
 #: Lookups of a part and options of a block, about and at most.
 PART_VALUES, BLOCK_OPTIONS = 20_000, 50_000
 BEST_SCHEMA = "value string, scope string, field string, field_pos int, best_option string, opt_pos int, score double"
+#: Scores are compared to so many places, so that rounding errors don't decide between equal ones.
+SCORE_PLACES = 9
 BEST_TYPES = [pa.string(), pa.string(), pa.string(), pa.int32(), pa.string(), pa.int32(), pa.float64()]
 
 
@@ -78,7 +81,7 @@ class Matcher:
         # A fixed number of tasks: scoring takes long for the few bytes that adaptive execution would merge tasks by.
         sides = (side.repartition(4 * parts, *keys).groupBy(*keys) for side in (searched, copies))
         found = next(sides).cogroup(next(sides)).applyInArrow(best_of_block, BEST_SCHEMA)
-        best = F.max_by(F.struct("field_pos", "best_option", "opt_pos", "score"), F.struct("score", -F.col("opt_pos")))
+        best = F.max_by(F.struct("field_pos", "best_option", "opt_pos", "score"), F.struct(F.round("score", SCORE_PLACES), -F.col("opt_pos")))
         return found.groupBy("value", "scope", "field").agg(best.alias("best")).select("value", "scope", "field", "best.*")
 
     def known(self, key_col="key"):
@@ -116,7 +119,7 @@ def _unknown_best(matcher: Matcher, pairs: DataFrame, best: DataFrame) -> DataFr
     overall = best.where(F.col("scope").isNull()).groupBy("value").agg(
         F.max_by(
             F.struct("field", "best_option", "score", "field_pos"),
-            F.struct(F.col("score"), -F.col("field_pos")),
+            F.struct(F.round("score", SCORE_PLACES), -F.col("field_pos")),
         ).alias("_b")
     ).select(F.col("value").alias("_v"), "_b.*")
     return unknown.join(overall, unknown["value"] == overall["_v"]).select(
@@ -136,6 +139,12 @@ def resolve_pairs(matcher: Matcher, pairs: DataFrame):
     return _known_best(matcher, pairs, best), _unknown_best(matcher, pairs, best)
 
 
+def repaired_pairs(matcher: Matcher, pairs: DataFrame) -> DataFrame:
+    """(request_id, pos, key, value, field, best_option, score) for every pair that maps to an option."""
+    known, unknown = resolve_pairs(matcher, pairs)
+    return known.withColumn("field", F.col("key")).unionByName(unknown.withColumnRenamed("inferred_field", "field").drop("field_pos"))
+
+
 def fuzzy_best_option(matcher: Matcher, pairs: DataFrame) -> DataFrame:
     known, _ = resolve_pairs(matcher, pairs.where(matcher.known()))
     return known
@@ -174,10 +183,7 @@ def resolve_requests(matcher: Matcher, requests: DataFrame, pairs: DataFrame) ->
     pos, key, value) members. When two pairs reach one field the larger pos
     wins.
     """
-    known, unknown = resolve_pairs(matcher, pairs)
-    mapped = known.select("request_id", "pos", F.col("key").alias("field"), "best_option", "score").unionByName(
-        unknown.select("request_id", "pos", F.col("inferred_field").alias("field"), "best_option", "score")
-    )
+    mapped = repaired_pairs(matcher, pairs)
     per_field = mapped.groupBy("request_id", "field").agg(F.max_by("best_option", "pos").alias("option"))
     filters = per_field.groupBy("request_id").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("field", "option")))).alias("filters")
@@ -214,6 +220,25 @@ def unknown_key_report(matcher: Matcher, pairs: DataFrame) -> DataFrame:
     return counts.join(top, "key").select("key", "n", "requests", "top_field")
 
 
+def repair_review_list(catalogue: DataFrame, pairs: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Repairs that a person should look at, one row per distinct key and value, with the number of requests they affect.
+
+    Those are the ones that score below ``threshold``, or for which the four
+    similarity methods don't all choose the same option.
+    """
+    spark = pairs.sparkSession
+    asked = saved(pairs.groupBy("key", "value").agg(F.count_distinct("request_id").alias("requests")), "asked_pairs")
+    once = asked.select(F.lit(0).cast("long").alias("request_id"), F.lit(0).alias("pos"), "key", "value")
+    found = reduce(DataFrame.unionByName, (
+        repaired_pairs(Matcher(spark, catalogue, method), once).withColumn("method", F.lit(method)) for method in METHODS))
+    choice = F.struct("field", "best_option")
+    best = found.groupBy("key", "value").agg(
+        F.max(F.when(F.col("method") == DEFAULT_METHOD, F.struct("field", F.col("best_option").alias("option"), "score"))).alias("best"), F.collect_list(choice).alias("choices"))
+    agreeing = F.size(F.filter("choices", lambda c: (c["field"] == F.col("best.field")) & (c["best_option"] == F.col("best.option"))))
+    listed = best.withColumn("methods_agreeing", agreeing).where((F.col("best.score") < threshold) | (F.col("methods_agreeing") < len(METHODS)))
+    return asked.join(listed, ["key", "value"]).select("key", "value", "requests", "best.*", "methods_agreeing")
+
+
 def service_quality(matcher: Matcher, requests: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per model version: requests, unusable and correct ones, pairs, unknown keys, low-confidence values.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.operators import mentions
 from shelfscope.operators import resolve as R
 from shelfscope.sources import outputs as O
 from shelfscope.sources.catalogue import options_explode as _options_explode
@@ -100,6 +101,20 @@ def filter_service_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.service_quality(matcher(spark, data_dir), current.select("request_id", "model_version"), O.filter_pairs(found))
 
 
+def repair_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repairs that a person should review, with the requests they affect."""
+    return R.repair_review_list(field_options(spark, data_dir), pairs(spark, data_dir))
+
+
+def filters_named_in_question(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Options that each request's question names beside those that its repaired filters hold."""
+    current = saved(O.latest_output_per_request(filter_outputs(spark, data_dir), "question"), "current_outputs")
+    found = saved(O.parsed_outputs(current), "parsed_outputs")
+    options = matcher(spark, data_dir)
+    resolved = R.resolve_requests(options, found, O.filter_pairs(found))
+    return mentions.compare_with_filters(mentions.named_options(current, options.options), resolved)
+
+
 def catalogue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Options that no line uses, and values of sales lines that are no options."""
     return R.catalogue_coverage(field_options(spark, data_dir), sales_raw(spark, data_dir))

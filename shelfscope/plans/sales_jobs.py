@@ -6,9 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators import clean, dedupe, fiscal, hierarchy, profile
+from shelfscope.operators import clean, dedupe, fiscal, hierarchy, prices, profile
 from shelfscope.sources.tables import sales_raw
-from shelfscope.plans.sql_rules import KEY_LIST, num as _num, week as _week, year as _year
+from shelfscope.plans.sql_rules import KEY_LIST, extracted_units as _units, num as _num, week as _week, year as _year
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +64,11 @@ def fill_missing_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.fill_missing_dimensions(sales_raw(spark, data_dir))
 
 
+def correct_sales_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lines with values that were keyed 100 times too large corrected and marked."""
+    return prices.correct_slips(clean.extract_units(sales_raw(spark, data_dir))).drop("units")
+
+
 def extract_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.extract_units(sales_raw(spark, data_dir))
 
@@ -122,6 +127,15 @@ DISTINCT_INVALID_UNITS_SQL = f"""
 SELECT CAST(count(DISTINCT Units_Sold) + max(CASE WHEN Units_Sold IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_distinct
 FROM retail_sales_raw WHERE {_num('Units_Sold')} IS NULL OR {_num('Units_Sold')} <= 0"""
 
+CORRECT_SALES_SLIPS_SQL = f"""
+WITH l AS (SELECT *, Sales_Excl_Tax / nullif({_units('Units_Sold')}, 0) AS price FROM retail_sales_raw),
+usual AS (SELECT Unknown_2 AS product, quantile_disc(price, 0.5) AS usual FROM l
+  WHERE price > 0 AND price < 'inf'::DOUBLE AND Unknown_2 IS NOT NULL GROUP BY Unknown_2),
+s AS (SELECT *, COALESCE(price > 0 AND price < 'inf'::DOUBLE AND price >= 50 * usual, FALSE) AS slip
+  FROM l LEFT JOIN usual ON Unknown_2 = product)
+SELECT {KEY_LIST}, Fiscal_Week, Units_Sold,
+  CASE WHEN slip THEN Sales_Excl_Tax / 100 ELSE Sales_Excl_Tax END AS Sales_Excl_Tax, slip FROM s"""
+
 MEDIAN_UNITS_EXACT_SQL = f"""
 SELECT CAST(quantile_disc(x, 0.5) AS DOUBLE) AS median, CAST(count(x) AS BIGINT) AS n_values
 FROM (SELECT {_num('Units_Sold')} AS x FROM retail_sales_raw) WHERE x IS NOT NULL AND NOT isnan(x)"""

@@ -27,6 +27,11 @@ def num(x: str) -> str:
     )
 
 
+def extracted_units(x: str) -> str:
+    """The number in text like 'Units_12' or '12'."""
+    return f"(CASE WHEN contains({x}, 'Units_') THEN {num(f"split_part({x}, '_', 2)")} ELSE {num(x)} END)"
+
+
 def week(x: str) -> str:
     """Integer week code W: trimmed whole 32-bit number, else 0."""
     t = trim_ws(x)

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators import questions as Q
-from shelfscope.operators import relate, yoy
-from shelfscope.operators.clean import clean_sales
+from shelfscope.functions.numbers import round2, week_code
+from shelfscope.operators import prices, relate, yoy
+from shelfscope.operators.clean import clean_sales, extract_units
 from shelfscope.sources.tables import sales_raw, yoy_questions
 from shelfscope.plans import sql_rules as _S
 from shelfscope.sources.versioned import write_version
@@ -23,6 +24,7 @@ MULTI_DIM_QUESTION = dict(start=202303, end=202303, filters={
     "Category_Name": "Category_Name_26", "Sales_Channel": "Sales_Channel_1", "State": "State_2",
     "Supplier": "Supplier_1013", "Chain": "Chain_1",
 })
+EXPLAINED_WEEKS = dict(start=202201, end=202225)
 DEFAULT_QUESTION = dict(start=yoy.DEFAULT_START, end=yoy.DEFAULT_END, filters=yoy.DEFAULT_FILTERS)
 
 
@@ -108,6 +110,17 @@ def save_yoy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(summary.schema).parquet(write_version(summary, table_location(spark, "yoy_summary")))
 
 
+def check_reworked_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the reworked comparison answers every valid logged question as the row-level one does."""
+    return Q.check_reworked(cleaned(spark, data_dir), yoy_questions(spark, data_dir))
+
+
+def explain_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's change in sales comes from volume, prices and the rest."""
+    lines = extract_units(sales_raw(spark, data_dir)).withColumns({"Fiscal_Week": week_code("Fiscal_Week"), "Sales_Excl_Tax": round2("Sales_Excl_Tax")})
+    return prices.explain_change(lines, **EXPLAINED_WEEKS)
+
+
 def yoy_question_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.question_reasons(yoy_questions(spark, data_dir))
 
@@ -221,6 +234,32 @@ s AS (SELECT State AS dim_value,
 SELECT dim_value, sales_this_year, sales_last_year, sales_this_year - sales_last_year AS change,
   CASE WHEN sales_last_year <> 0 THEN (sales_this_year - sales_last_year) / sales_last_year END AS change_pct FROM s"""
 
+EXPLAIN_YOY_CHANGE_SQL = f"""
+WITH l AS (SELECT Category_Name AS c, Unknown_2 AS p, {_S.week('Fiscal_Week')} AS w, {_S.round2('Sales_Excl_Tax')} AS s,
+  {_S.extracted_units('Units_Sold')} AS u FROM retail_sales_raw),
+sides AS (
+  SELECT c, p, s, u, 1 AS y FROM l WHERE w BETWEEN 202201 AND 202225
+  UNION ALL SELECT c, p, s, u, 0 FROM l WHERE CAST(w AS BIGINT) + 100 BETWEEN 202201 AND 202225),
+used AS (
+  SELECT c, p, sum(s) FILTER (WHERE y = 1) AS s1, sum(u) FILTER (WHERE y = 1) AS q1,
+    sum(s) FILTER (WHERE y = 0) AS s0, sum(u) FILTER (WHERE y = 0) AS q0
+  FROM sides WHERE p IS NOT NULL AND s IS NOT NULL AND isfinite(u) GROUP BY c, p HAVING q1 > 0 AND q0 > 0),
+effects AS (SELECT c, sum((q1 - q0) * s0 / q0) AS volume, sum(s1 - q1 * s0 / q0) AS price FROM used GROUP BY c),
+totals AS (SELECT c, COALESCE(sum(s) FILTER (WHERE y = 1), 0) AS t, COALESCE(sum(s) FILTER (WHERE y = 0), 0) AS l FROM sides GROUP BY c)
+SELECT t.c AS Category_Name, t.t AS sales_this_year, t.l AS sales_last_year, COALESCE(volume, 0) AS volume_effect,
+  COALESCE(price, 0) AS price_effect, t.t - t.l - COALESCE(volume, 0) - COALESCE(price, 0) AS other_effect
+FROM totals t LEFT JOIN effects e ON t.c IS NOT DISTINCT FROM e.c"""
+
+#: Totals of the reworked comparison, for every question it is asked.
+REWORKED_ANSWERS_SQL = f"""
+WITH l AS (SELECT {_S.KEY_LIST}, {_S.week('Fiscal_Week')} AS w, {_S.round2('Sales_Excl_Tax')} AS s FROM retail_sales_raw),
+q AS (SELECT question_id, start_week // 100 AS y, start_week % 100 AS first, COALESCE(end_week, start_week) % 100 AS last,
+  COALESCE(filters, []) AS f FROM yoy_questions),
+kept AS (SELECT question_id, y, trunc(w / 100) AS line_year, s FROM q JOIN l ON w % 100 BETWEEN first AND last AND trunc(w / 100) IN (y, y - 1)
+  WHERE {' AND '.join(f"len(list_filter(f, lambda e: e.dim = '{d}' AND {d} IS DISTINCT FROM e.value)) = 0" for d in _S.DIM_NAMES)})
+SELECT question_id, round(COALESCE(sum(s) FILTER (WHERE line_year = y), 0), 2) AS this_year,
+  round(COALESCE(sum(s) FILTER (WHERE line_year = y - 1), 0), 2) AS last_year FROM q LEFT JOIN kept USING (question_id, y) GROUP BY question_id"""
+
 YOY_QUESTION_VALIDATION_SQL = f"""
 WITH q AS (SELECT question_id, start_week, end_week, COALESCE(filters, []) AS f FROM yoy_questions),
 r AS (

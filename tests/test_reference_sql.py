@@ -10,6 +10,8 @@ CASES = [
     (sales_jobs.duplicate_groups, sales_jobs.DUPLICATE_GROUPS_SQL),
     (sales_jobs.exact_duplicate_rows, sales_jobs.EXACT_DUPLICATE_ROWS_SQL),
     (sales_jobs.dedupe_exact_rows, sales_jobs.DEDUPE_EXACT_ROWS_SQL),
+    (sales_jobs.correct_sales_slips, sales_jobs.CORRECT_SALES_SLIPS_SQL),
+    (yoy_jobs.explain_yoy_change, yoy_jobs.EXPLAIN_YOY_CHANGE_SQL),
     (sales_jobs.invalid_units, sales_jobs.INVALID_UNITS_SQL),
     (sales_jobs.distinct_invalid_units, sales_jobs.DISTINCT_INVALID_UNITS_SQL),
     (sales_jobs.median_units_exact, sales_jobs.MEDIAN_UNITS_EXACT_SQL),

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.functions.similarity import METHODS, Catalogue, jaro_winkler_pairs, score
+from shelfscope.functions.similarity import METHODS, TIE, Catalogue, jaro_winkler_pairs, score
 
 
 def brute_jaro_winkler(a, b):
@@ -75,18 +75,18 @@ def _random_pairs(n=300, seed=7):
     rng = random.Random(seed)
     alphabet = "aabcST_1é"
     words = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(60)]
-    words += ["tate_7", "State_7", "MARTHA", "MARHTA", "a", "Store_304", "Stre_304", "x" * 40]
+    words += ["hain_31", "Chain_31", "MARTHA", "MARHTA", "a", "Area_518", "Arae_518", "x" * 40]
     return [(rng.choice(words), rng.choice(words)) for _ in range(n)]
 
 
 def test_known_values():
-    got = jaro_winkler_pairs(pd.Series(["tate_7", "MARTHA", "abcd", "abcdefg"]),
-                             pd.Series(["State_7", "MARHTA", "abxx", "abxyefz"]))
-    assert np.allclose(got, [0.952381, 0.961111, 0.666667, 0.771429], atol=1e-6)
-    cat = Catalogue([1], ["State"], [1], ["State_7"])
-    assert cat.scores("tate_7", "trigram")[0] == pytest.approx(0.8)
-    assert cat.scores("tate_7", "cosine")[0] == pytest.approx(0.912871, abs=1e-6)
-    assert cat.scores("tate_7", "levenshtein")[0] == pytest.approx(0.857143, abs=1e-6)
+    got = jaro_winkler_pairs(pd.Series(["hain_31", "MARTHA", "abcd", "abcdefg"]),
+                             pd.Series(["Chain_31", "MARHTA", "abxx", "abxyefz"]))
+    assert np.allclose(got, [0.958333, 0.961111, 0.666667, 0.771429], atol=1e-6)
+    cat = Catalogue([1], ["Chain"], [1], ["Chain_31"])
+    assert cat.scores("hain_31", "trigram")[0] == pytest.approx(5 / 6)
+    assert cat.scores("hain_31", "cosine")[0] == pytest.approx(0.925820, abs=1e-6)
+    assert cat.scores("hain_31", "levenshtein")[0] == pytest.approx(0.875, abs=1e-6)
 
 
 @pytest.mark.parametrize("method", METHODS)
@@ -120,6 +120,13 @@ def test_best_ties_go_to_lowest_position():
     assert best[1] == ("G", 2, "ab", 1, 1.0)
 
 
+def test_rounding_errors_break_no_tie():
+    """Both options score 51/55, which comes out differently for texts of different length."""
+    cat = Catalogue([1, 1], ["Chain"] * 2, [1, 2], ["Chain_2", "Chain_90000"])
+    assert len(set(cat.scores("Chain_70200", "jaro_winkler"))) == 2
+    assert cat.best("Chain_70200", "jaro_winkler")[0][2:4] == ("Chain_2", 1)
+
+
 @pytest.mark.parametrize("method", METHODS)
 def test_pruned_best_equals_full_scan(method):
     rng = random.Random(5)
@@ -128,6 +135,6 @@ def test_pruned_best_equals_full_scan(method):
     cat = Catalogue([1] * len(opts), ["F"] * len(opts), list(range(1, len(opts) + 1)), opts)
     for value in ["ab_1", "Sabc", "zzz", "a", "S_12ab", "cab_2S1"]:
         s = cat.scores(value, method)
-        k = int(np.argmax(s))
+        k = int(np.argmax(s >= s.max() - TIE))
         f, fpos, opt, opos, sc = cat.best(value, method)[0]
         assert (opos, sc) == (int(cat.opt_pos[k]), float(s[k]))

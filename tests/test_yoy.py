@@ -2,12 +2,14 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from helpers import sales_rows
+from helpers import duckdb_over, sales_rows
 from shelfscope.operators import questions as Q
 from shelfscope.operators import yoy
 from shelfscope.operators.clean import clean_sales
+from shelfscope.plans import yoy_jobs
 from shelfscope.schema import DIMS
 
 
@@ -111,3 +113,17 @@ def test_totals_plan_has_no_join(spark):
     clean = clean_sales(sales_rows(spark, _lines(4)))
     plan = yoy.yoy_totals(clean, 202301, 202302, {"Chain": "Chain_1"})._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan.replace("BroadcastNestedLoopJoin", "").replace("Subquery", "")
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_reworked_answers_equal_their_sql(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    found = yoy_jobs.check_reworked_answers(spark, data_dir).collect()
+    original = {row["question_id"]: row for row in yoy_jobs.yoy_question_batch(spark, data_dir).where("status = 'ok'").collect()}
+    reworked = {row[0]: row[1:] for row in duckdb_over(data_dir).execute(yoy_jobs.REWORKED_ANSWERS_SQL).fetchall()}
+    assert sorted(row["question_id"] for row in found) == sorted(original)
+    for row in found:
+        first = original[row["question_id"]]
+        assert (row["Sales_This_Year"], row["Sales_Last_Year"]) == (first["Sales_This_Year"], first["Sales_Last_Year"])
+        assert (row["Reworked_This_Year"], row["Reworked_Last_Year"]) == pytest.approx(reworked[row["question_id"]], abs=1e-6)
+        assert row["same"] == (row[1:3] == row[3:5])
