@@ -286,3 +286,11 @@ def test_tables_without_rows(spark, docs):
     assert warc.resolve_revisits(warc.read_archive(spark, path)).count() == 0
     model = toxicity.train_chain(pa.array([], pa.large_string()), np.zeros(0, bool))
     assert toxicity.score_toxicity(none, model).count() == 0
+
+
+def test_a_frequent_passage_gives_one_span_for_each_text(spark):
+    passage = "".join(chr(97 + n * n * 7 % 26) + str(n) for n in range(150))
+    docs = spark.createDataFrame([(n, f"text {n} {passage} ends {n}") for n in range(50)], "id long, text string").coalesce(1)
+    spans = suffix_dedup.repeated_spans(docs, frequent=5).collect()
+    assert {row["id"] for row in spans} == set(range(1, 50))
+    assert len(spans) <= 2 * 49
