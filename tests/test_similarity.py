@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.functions.similarity import METHODS, TIE, Catalogue, jaro_winkler_pairs, score
+from shelfscope.functions.similarity import METHODS, TIE, Catalogue, cosine_score, jaro_winkler_pairs, score
 
 
 def brute_jaro_winkler(a, b):
@@ -138,3 +138,12 @@ def test_pruned_best_equals_full_scan(method):
         k = int(np.argmax(s >= s.max() - TIE))
         f, fpos, opt, opos, sc = cat.best(value, method)[0]
         assert (opos, sc) == (int(cat.opt_pos[k]), float(s[k]))
+
+
+def test_cosine_of_columns_is_scored_in_batches(spark):
+    texts = ["", "a", "b", "aa", "aaa", "ab", "State_7", "tate_7", "é😀x"]
+    pairs = spark.createDataFrame([(a, b) for a in texts for b in texts], "a string, b string")
+    scored = pairs.select("a", "b", cosine_score(F.col("a"), F.col("b")).alias("score"))
+    assert "ArrowEvalPython" in scored._jdf.queryExecution().executedPlan().toString()
+    for a, b, score in scored.collect():
+        assert score == pytest.approx(brute_cosine(a, b) if a and b else 0.0)
