@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.numbers import num
 from shelfscope.operators.clean import cleaned_units, units_median
 from shelfscope.schema import KEYS
+from shelfscope.storage import spread
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def quality_gate(df: DataFrame) -> DataFrame:
 def duplicate_groups(df: DataFrame, keys=None) -> DataFrame:
     """Groups of lines sharing all key columns (nulls equal), with more than one line."""
     keys = list(keys or KEYS)
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return spread(df.select(*keys), df.count(), *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
 
 def duplicate_count(df: DataFrame, keys=None) -> DataFrame:
