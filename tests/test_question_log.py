@@ -1,7 +1,9 @@
 """The saved comparison of all weeks, and the answered question log."""
 
 import os
+from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +62,20 @@ def test_questions_open_only_their_weeks_of_a_saved_table(spark, smallest):
     groups = questions.asked_groups(clean, asked)
     assert "dynamicpruning" in groups._jdf.queryExecution().toString()
     assert {row["k"] for row in groups.select("k").distinct().collect()} == {202301, 202302}
+
+
+def test_sets_of_filters_meet_the_groups_of_their_week(monkeypatch):
+    monkeypatch.setattr(questions, "BLOCK_PAIRS", 7)
+    random = Random(3)
+    groups = [{**{name: random.choice(["a", "b", None]) for name in yoy.DIMS}, **{name: random.randint(-9, 9) for name in questions.SUMS}} for _ in range(200)]
+    groups[0]["centsT"] = 10 ** 30
+    sets = [[]] + [[{"dim": random.choice(yoy.DIMS), "value": random.choice("abc")} for _ in range(random.randint(1, 4))] for _ in range(60)]
+    found = questions._chunk_sums(
+        pa.Table.from_pylist(groups, pa.schema([(name, pa.string()) for name in yoy.DIMS] + [(name, pa.decimal128(38, 0) if name.startswith("cents") else pa.int64()) for name in questions.SUMS])),
+        pa.table({"filter_set": [str(n) for n in range(len(sets))], "k": [202301] * len(sets), "entries": pa.array(sets, pa.list_(pa.struct([("dim", pa.string()), ("value", pa.string())])))}))
+    expected = {}
+    for n, filters in enumerate(sets):
+        passing = [group for group in groups if all(group[f["dim"]] == f["value"] for f in filters)]
+        if passing:
+            expected[str(n)] = [sum(group[name] for group in passing) for name in questions.SUMS]
+    assert {row["filter_set"]: [int(row[name]) for name in questions.SUMS] for row in found.to_pylist()} == expected
