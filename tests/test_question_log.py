@@ -79,3 +79,22 @@ def test_sets_of_filters_meet_the_groups_of_their_week(monkeypatch):
         if passing:
             expected[str(n)] = [sum(group[name] for group in passing) for name in questions.SUMS]
     assert {row["filter_set"]: [int(row[name]) for name in questions.SUMS] for row in found.to_pylist()} == expected
+
+
+def test_answers_need_no_copy_of_the_lines(spark, monkeypatch):
+    kept, save = [], questions.saved
+
+    def counted(df, label):
+        kept.append((found := save(df, label)).count())
+        return found
+
+    monkeypatch.setattr(questions, "saved", counted)
+    monkeypatch.setattr(questions, "CHUNK_GROUPS", 7)
+    random = Random(5)
+    lines = [{**{name: "a" for name in yoy.DIMS}, "Store": random.choice(["1", "2", None]), "Unknown_1": str(random.randint(1, 30)), "Fiscal_Week": random.choice(["202201", "202301"]), "Sales_Excl_Tax": random.randint(-99, 999) / 100} for _ in range(200)]
+    clean = clean_sales(sales_rows(spark, lines))
+    asked = spark.createDataFrame([(1, 202301, 202301, []), (2, 202201, 202301, [("Store", "1")])], "question_id long, start int, end int, entries array<struct<dim:string,value:string>>")
+    found = {row[0]: tuple(row)[1:] for row in questions.answer_questions(clean, asked).collect()}
+    assert found[1] == pytest.approx(tuple(yoy.yoy_totals_filled(clean, 202301, 202301).first()))
+    assert found[2] == pytest.approx(tuple(yoy.yoy_totals_filled(clean, 202201, 202301, {"Store": "1"}).first()))
+    assert max(kept) < 10
