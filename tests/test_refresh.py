@@ -51,6 +51,20 @@ def test_a_delivery_without_lines_changes_nothing(spark):
     assert _files(table) == before
 
 
+def test_a_delivery_exchanges_its_own_lines_only(spark, monkeypatch):
+    plans = {}
+
+    def noted(df, label):
+        plans[label] = df._jdf.queryExecution().optimizedPlan().toString()
+        return saved(df, label)
+
+    monkeypatch.setattr(J, "saved", noted)
+    table = J.SalesTable(spark, sales_rows(spark, FIRST), new_location(spark, "sales"))
+    table.deliver("late", sales_rows(spark, DELIVERY))
+    plan = plans["merged_weeks"]
+    assert plan.count("Rebalance") == 1 and plan.index("Union") < plan.index("Rebalance")
+
+
 def test_periods_by_hand(spark):
     found = {(r["level"], r["period"]): tuple(r)[2:] for r in periods.profile_periods(periods.week_profiles(sales_rows(spark, FIRST))).collect()}
     assert found[("week", 202301)] == (2, 1, 0, 4.0, 1)
