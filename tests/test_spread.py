@@ -23,3 +23,7 @@ def test_equal_zeros_of_different_signs_are_one_line(spark, monkeypatch):
     lines = sales_rows(spark, [{"Store": "a", "Sales_Excl_Tax": sales} for sales in (0.0, -0.0, float("nan"), float("nan"))] * 20)
     assert dedupe.dedupe_exact_rows(lines).count() == 2
     assert sorted(row["n"] for row in dedupe.exact_duplicate_rows(lines).collect()) == [40, 40]
+
+
+def test_a_task_groups_few_enough_lines_for_its_memory(spark):
+    assert storage.spread(spark.range(1), 2_000_000, "id").rdd.getNumPartitions() == 20
