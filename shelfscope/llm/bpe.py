@@ -10,6 +10,7 @@ task keeps the ids of short ones. That cache has a fixed bound.
 
 from __future__ import annotations
 
+import ctypes
 import functools
 import heapq
 import json
@@ -17,8 +18,10 @@ import os
 import re
 import struct
 import sys
+import threading
 from array import array
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +30,10 @@ from tokenizers import Tokenizer
 from shelfscope.llm.text import output_schema
 
 CACHE_CHUNKS, CACHED_BYTES = 400_000, 48
+#: How long a worker that encodes no more keeps its encoder.
+KEPT_SECONDS = 2
+#: The timer that lets go of this process's encoders.
+_release: list[threading.Timer] = []
 
 
 def tokenizer_definition(path: str | None = None) -> str:
@@ -164,11 +171,35 @@ class TextEncoder(dict):
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(definition: str, library: bool = False) -> TextEncoder:
-    """The encoder of a Python worker, kept from task to task."""
+def _kept_encoder(definition: str, library: bool) -> TextEncoder:
     return TextEncoder(definition, (LibraryMerger if library else Merger)(definition))
 
 
+def _let_go() -> None:
+    """Drops the encoders and gives their memory back to the system, which the allocators would keep."""
+    _kept_encoder.cache_clear()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc only
+        trim(0)
+
+
+@contextmanager
+def encoder(definition: str, library: bool = False) -> Iterator[TextEncoder]:
+    """The encoder of a Python worker, kept from task to task.
+
+    A worker outlives the tasks that encode, so the encoder goes when none has
+    needed it for ``KEPT_SECONDS``: other work has use for its memory.
+    """
+    if _release:
+        _release.pop().cancel()
+    try:
+        yield _kept_encoder(definition, library)
+    finally:
+        _release.append(timer := threading.Timer(KEPT_SECONDS, _let_go))
+        timer.daemon = True
+        timer.start()
+
+
 def shared_definition(spark: SparkSession, path: str | None):
     """The tokenizer's definition, a file of fixed size, as a broadcast."""
     return spark.sparkContext.broadcast(tokenizer_definition(path))
@@ -187,11 +218,11 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = encoder(definition.value)
-        for batch in batches:
-            for at in range(0, max(batch.num_rows, 1), 256):
-                part = batch.slice(at, 256)
-                ids = [codec.encode(text) for text in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.string())], names=[id_col, "ids", "decoded"])
+        with encoder(definition.value) as codec:
+            for batch in batches:
+                for at in range(0, max(batch.num_rows, 1), 256):
+                    part = batch.slice(at, 256)
+                    ids = [codec.encode(text) for text in part.column(1).to_pylist()]
+                    yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.string())], names=[id_col, "ids", "decoded"])
 
     return docs.select(id_col, text_col).mapInArrow(run, output_schema([(id_col, kind), ("ids", "binary"), ("decoded", "string")]))

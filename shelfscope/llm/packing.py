@@ -156,20 +156,20 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     columns = [("piece", "int"), ("start", "long"), ("length", "long"), ("ids", "binary")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition.value, library=True).encode
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                rows, pieces = [], []
-                for row, text in enumerate(part.column(1).to_pylist()):
-                    ids = encode(text) + end
-                    for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                        rows.append(row)
-                        pieces.append((piece, start // 4, ids[start:start + 4 * capacity]))
-                yield pa.RecordBatch.from_arrays([
-                    part.column(0).take(pa.array(rows, pa.int64())), pa.array([x for x, _, _ in pieces], pa.int32()), pa.array([x for _, x, _ in pieces], pa.int64()),
-                    pa.array([len(x) // 4 for _, _, x in pieces], pa.int64()), pa.array([x for _, _, x in pieces], pa.binary()),
-                ], names=[id_col, *(name for name, _ in columns)])
+        with encoder(definition.value, library=True) as codec:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 256):
+                    part = batch.slice(at, 256)
+                    rows, pieces = [], []
+                    for row, text in enumerate(part.column(1).to_pylist()):
+                        ids = codec.encode(text) + end
+                        for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+                            rows.append(row)
+                            pieces.append((piece, start // 4, ids[start:start + 4 * capacity]))
+                    yield pa.RecordBatch.from_arrays([
+                        part.column(0).take(pa.array(rows, pa.int64())), pa.array([x for x, _, _ in pieces], pa.int32()), pa.array([x for _, x, _ in pieces], pa.int64()),
+                        pa.array([len(x) // 4 for _, _, x in pieces], pa.int64()), pa.array([x for _, _, x in pieces], pa.binary()),
+                    ], names=[id_col, *(name for name, _ in columns)])
 
     return docs.select(id_col, text_col).mapInArrow(run, output_schema([(id_col, kind), *columns]))
 

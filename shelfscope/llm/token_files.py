@@ -50,17 +50,18 @@ def write_token_files(
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, shard, start = encoder(definition.value, library=True).encode, TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                ids = [encode(text) + end for text in part.column(1).to_pylist()]
-                ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
-                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), tokens, pa.array(np.diff(ends), pa.int32()), pa.array(np.full(len(ids), shard), pa.int32()), pa.array(start + ends[:-1], pa.int64())],
-                    names=[name for name, _ in schema])
-                start += int(ends[-1])
+        shard, start = TaskContext.get().partitionId(), 0
+        with encoder(definition.value, library=True) as codec:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 256):
+                    part = batch.slice(at, 256)
+                    ids = [codec.encode(text) + end for text in part.column(1).to_pylist()]
+                    ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
+                    tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(0), tokens, pa.array(np.diff(ends), pa.int32()), pa.array(np.full(len(ids), shard), pa.int32()), pa.array(start + ends[:-1], pa.int64())],
+                        names=[name for name, _ in schema])
+                    start += int(ends[-1])
 
     ordered = docs.select(id_col, text_col).orderBy(id_col, F.xxhash64(text_col))
     options = {"parquet.block.size": row_group_bytes, "parquet.page.size": page_bytes, **ENCODINGS[encoding]}

@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 import re
+import time
+import weakref
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -294,3 +296,19 @@ def test_a_frequent_passage_gives_one_span_for_each_text(spark):
     spans = suffix_dedup.repeated_spans(docs, frequent=5).collect()
     assert {row["id"] for row in spans} == set(range(1, 50))
     assert len(spans) <= 2 * 49
+
+
+def test_encoder_is_released_when_tasks_no_longer_need_it(monkeypatch):
+    monkeypatch.setattr(bpe, "KEPT_SECONDS", 0.3)
+    definition = bpe.tokenizer_definition()
+    with bpe.encoder(definition) as codec:
+        codec.encode("some words")
+        kept = weakref.ref(codec)
+    with bpe.encoder(definition) as codec:
+        assert codec is kept()
+    del codec
+    for _ in range(100):
+        if kept() is None:
+            break
+        time.sleep(0.1)
+    assert kept() is None
