@@ -98,3 +98,16 @@ def test_answers_need_no_copy_of_the_lines(spark, monkeypatch):
     assert found[1] == pytest.approx(tuple(yoy.yoy_totals_filled(clean, 202301, 202301).first()))
     assert found[2] == pytest.approx(tuple(yoy.yoy_totals_filled(clean, 202201, 202301, {"Store": "1"}).first()))
     assert max(kept) < 10
+
+
+def test_both_comparisons_share_one_exchange_of_the_lines(spark, monkeypatch):
+    calls, groups = [], questions.asked_groups
+    monkeypatch.setattr(questions, "asked_groups", lambda *args: calls.append(args) or groups(*args))
+    weeks = [("202301", 1.0), ("202301", 2.0), ("202201", 5.0), ("202401", 9.0), ("-60", 7.0), ("40", 3.0)]
+    clean = clean_sales(sales_rows(spark, [{**{name: "a" for name in yoy.DIMS}, "Fiscal_Week": week, "Sales_Excl_Tax": sales} for week, sales in weeks]))
+    asked = [(1, 202301, None, []), (2, 202301, 202401, [("State", "a")]), (3, 40, 40, []), (4, 202302, 202401, None)]
+    asked = spark.createDataFrame(asked, "question_id long, start_week int, end_week int, filters array<struct<dim:string,value:string>>")
+    found = {row[0]: tuple(row)[1:] for row in questions.check_reworked(clean, asked).collect()}
+    # Paired lines count once for each partner: those of 202201 and 202401 twice.
+    assert found == {1: (3.0, 10.0, 3.0, 5.0, False), 2: (21.0, 13.0, 3.0, 5.0, False), 3: (3.0, 7.0, 3.0, 0.0, False), 4: (18.0, 3.0, 0.0, 0.0, False)}
+    assert len(calls) == 1
