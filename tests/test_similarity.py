@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shelfscope.functions import similarity
 from shelfscope.functions.similarity import METHODS, TIE, Catalogue, cosine_score, jaro_winkler_pairs, score
 
 
@@ -140,6 +141,28 @@ def test_pruned_best_equals_full_scan(method):
         assert (opos, sc) == (int(cat.opt_pos[k]), float(s[k]))
 
 
+def test_few_options_are_scored_in_full(monkeypatch):
+    rng = random.Random(7)
+    opts = ["".join(rng.choice("0123456789") for _ in range(9)) for _ in range(5000)]
+    cat = Catalogue([1] * len(opts), ["F"] * len(opts), list(range(1, len(opts) + 1)), opts)
+    scored, score_all = [], similarity.jaro_winkler_fixed
+    monkeypatch.setattr(similarity, "jaro_winkler_fixed", lambda a, B: scored.append(len(B)) or score_all(a, B))
+    values = [opts[9], opts[70][:4] + opts[70][5:], "Store_2", "x", "ab" * 40]
+    for value in values:
+        s = cat.scores(value, "jaro_winkler")
+        k = int(np.argmax(s >= s.max() - TIE))
+        assert cat.best(value, "jaro_winkler")[0][3:] == (int(cat.opt_pos[k]), float(s[k]))
+    assert sum(scored) < len(values) * len(opts) / 5
+
+
+@pytest.mark.parametrize("method", METHODS)
+def test_best_of_many_values_is_that_of_each(method):
+    values = [a for a, _ in _random_pairs()] + ["", None, "ab" * 40]
+    opts = sorted({b for _, b in _random_pairs(seed=12)})[:90]
+    cat = Catalogue([1 + k % 3 for k in range(len(opts))], ["FGH"[k % 3] for k in range(len(opts))], list(range(1, len(opts) + 1)), opts)
+    assert cat.best_of_each(values, method) == [cat.best(value, method) for value in values]
+
+
 def test_cosine_of_columns_is_scored_in_batches(spark):
     texts = ["", "a", "b", "aa", "aaa", "ab", "State_7", "tate_7", "é😀x"]
     pairs = spark.createDataFrame([(a, b) for a in texts for b in texts], "a string, b string")
