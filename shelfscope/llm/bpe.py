@@ -32,8 +32,6 @@ from shelfscope.llm.text import output_schema
 CACHE_CHUNKS, CACHED_BYTES = 400_000, 48
 #: How long a worker that encodes no more keeps its encoder.
 KEPT_SECONDS = 2
-#: The timer that lets go of this process's encoders.
-_release: list[threading.Timer] = []
 
 
 def tokenizer_definition(path: str | None = None) -> str:
@@ -175,6 +173,12 @@ def _kept_encoder(definition: str, library: bool) -> TextEncoder:
     return TextEncoder(definition, (LibraryMerger if library else Merger)(definition))
 
 
+@functools.cache
+def _release() -> list[threading.Timer]:
+    """The timer that lets go of this process's encoders. Tasks get copies of plain globals, but share what is cached."""
+    return []
+
+
 def _let_go() -> None:
     """Drops the encoders and gives their memory back to the system, which the allocators would keep."""
     _kept_encoder.cache_clear()
@@ -190,12 +194,12 @@ def encoder(definition: str, library: bool = False) -> Iterator[TextEncoder]:
     A worker outlives the tasks that encode, so the encoder goes when none has
     needed it for ``KEPT_SECONDS``: other work has use for its memory.
     """
-    if _release:
-        _release.pop().cancel()
+    if _release():
+        _release().pop().cancel()
     try:
         yield _kept_encoder(definition, library)
     finally:
-        _release.append(timer := threading.Timer(KEPT_SECONDS, _let_go))
+        _release().append(timer := threading.Timer(KEPT_SECONDS, _let_go))
         timer.daemon = True
         timer.start()
 
