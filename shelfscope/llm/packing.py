@@ -161,8 +161,8 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 for at in range(0, batch.num_rows, 256):
                     part = batch.slice(at, 256)
                     rows, pieces = [], []
-                    for row, text in enumerate(part.column(1).to_pylist()):
-                        ids = codec.encode(text) + end
+                    for row, ids in enumerate(codec.encode_all(part.column(1))):
+                        ids += end
                         for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                             rows.append(row)
                             pieces.append((piece, start // 4, ids[start:start + 4 * capacity]))

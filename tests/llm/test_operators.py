@@ -5,6 +5,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import weakref
 from collections import Counter, defaultdict
 
@@ -312,3 +313,31 @@ def test_encoder_is_released_when_tasks_no_longer_need_it(monkeypatch):
             break
         time.sleep(0.1)
     assert kept() is None
+
+
+def test_encoder_memory_is_bounded():
+    """Half a million different made-up words."""
+    codec = bpe._kept_encoder.__wrapped__(bpe.tokenizer_definition(), True)
+    codec.encode("warm up")
+    tracemalloc.start()
+    try:
+        for at in range(0, 500_000, 5_000):
+            codec.encode(" ".join("".join(chr(97 + (n // 26 ** k) % 26) for k in range(5)) for n in range(at, at + 5_000)))
+        assert tracemalloc.get_traced_memory()[0] < 80e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_texts_encoded_together_equal_the_library():
+    """Made-up texts of pieces that change how their neighbours are read."""
+    library = Tokenizer.from_str(bpe.tokenizer_definition())
+    library.no_truncation()
+    library.no_padding()
+    pieces = ["'s", "'RE", "don't.", "<|endoftext|>", "<|EndOfText|>", "<|", "A", "e\u0301", "É", "ß", "Σ.", "家", "\u0301", " ", "\n", "\x85", "\0", "\x1c", "12", ",", "×", "z" * 60]
+    choice = random.Random(3)
+    texts = [None, "", *("".join(choice.choices(pieces, k=choice.randrange(12))) for _ in range(3000))]
+    expected = [np.array(found.ids, "<u4").tobytes() for found in library.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    for by_library in (True, False):
+        codec = bpe._kept_encoder.__wrapped__(bpe.tokenizer_definition(), by_library)
+        assert codec.encode_all(pa.array(texts).slice(1)) == expected[1:]
+        assert codec.encode_all(pa.array(texts)) == expected and codec.encode_all(pa.array([], pa.string())) == []
