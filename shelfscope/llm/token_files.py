@@ -55,7 +55,7 @@ def write_token_files(
             for batch in batches:
                 for at in range(0, batch.num_rows, 256):
                     part = batch.slice(at, 256)
-                    ids = [codec.encode(text) + end for text in part.column(1).to_pylist()]
+                    ids = [x + end for x in codec.encode_all(part.column(1))]
                     ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
                     tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
                     yield pa.RecordBatch.from_arrays(
